@@ -7,12 +7,18 @@ partition rather than once per stored row.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
+
+# Python workers receive this module's task code by value, so executors
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _fold(word: str | None) -> str | None:
