@@ -17,6 +17,12 @@ def leaf(path: str) -> Column:
     return F.col(f"hits.{path}")
 
 
+def hit_count(path: str = "hitNumber") -> Column:
+    """Number of hits, from the array of one leaf: ``size(hits)`` itself would
+    make the reader decode the whole hits array."""
+    return F.size(leaf(path))
+
+
 def zipped_hits(leaves: dict[str, str]) -> Column:
     """An array with one struct per hit holding the named leaves."""
     return F.arrays_zip(*[leaf(path).alias(name) for name, path in leaves.items()])

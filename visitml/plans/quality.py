@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitml.functions.columns import days_between, session_key
-from visitml.functions.hits import explode_hits, leaf
+from visitml.functions.hits import explode_hits, hit_count, leaf
 from visitml.sources.catalog import publish_table, source_tag
 from visitml.sources.profile import profile_table
 from visitml.sources.tables import read_sessions, scan_shards
@@ -61,9 +61,10 @@ def totals_disagreements(sessions: DataFrame) -> DataFrame:
     hit_revenue = F.aggregate(leaf("transaction.transactionRevenue"), F.lit(0).cast("bigint"),
                               lambda acc, x: acc + zero(x))
     with_transaction = F.size(F.filter(leaf("transaction"), lambda t: t.isNotNull()))
-    checked = sessions.where(F.size("hits") > 0).select(
+    hits = hit_count("transaction.transactionRevenue")
+    checked = sessions.where(hits > 0).select(
         "fullVisitorId", "visitId", "date", SHARD,
-        (zero(F.col("totals.hits")) != F.size("hits")).alias("hits_mismatch"),
+        (zero(F.col("totals.hits")) != hits).alias("hits_mismatch"),
         (zero(F.col("totals.transactionRevenue")) != hit_revenue).alias("revenue_mismatch"),
         (zero(F.col("totals.transactions")) != with_transaction).alias("transactions_mismatch"))
     return checked.where(F.col("hits_mismatch") | F.col("revenue_mismatch") | F.col("transactions_mismatch"))

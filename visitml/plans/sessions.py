@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitml.functions.columns import bought, fill_null, is_first_visit, is_return_visit, session_key
-from visitml.functions.hits import action_types_as_long
+from visitml.functions.hits import action_types_as_long, hit_count
 from visitml.operators.ranking import cap_rows
 from visitml.sources.tables import read_sessions, scan_shards, suffix_between
 
@@ -91,7 +91,7 @@ def first_visit_rich_set(sessions: DataFrame, labels: DataFrame, lo: str, hi: st
     empty separator, different sessions can share a key and merge.
     """
     rows = (first_visits(sessions, lo, hi)
-            .where((F.size("hits") > 0) & F.col("fullVisitorId").isNotNull())
+            .where((hit_count("eCommerceAction.action_type") > 0) & F.col("fullVisitorId").isNotNull())
             .select(
                 "fullVisitorId",
                 session_key(separator).alias("unique_session_id"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitml.functions.columns import bought, days_between, month_of, safe_ratio
-from visitml.functions.hits import action_types_as_long, explode_hits, leaf, zipped_hits
+from visitml.functions.hits import action_types_as_long, explode_hits, hit_count, leaf, zipped_hits
 from visitml.operators.ranking import top_k
 from visitml.sources.tables import read_sessions
 
@@ -126,7 +126,7 @@ def top_pages(sessions: DataFrame, k: int = 20) -> DataFrame:
 def landing_pages(sessions: DataFrame) -> DataFrame:
     """The landing page is the page of the hit with the smallest hit number."""
     first = F.array_min(zipped_hits({"n": "hitNumber", "path": "page.pagePath"}))
-    rows = sessions.where(F.size("hits") > 0).select(
+    rows = sessions.where(hit_count() > 0).select(
         first.getField("path").alias("landing_path"), F.col("totals.bounces").alias("bounces"))
     agg = rows.groupBy("landing_path").agg(
         F.count(F.lit(1)).alias("sessions"), _count_if(F.col("bounces") == 1).alias("bounced"))
