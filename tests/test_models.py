@@ -153,3 +153,24 @@ def test_session_purchase_model_matches_numpy(spark, sf001):
     assert table[("pageviews", None)] == pytest.approx(beta[1], abs=1e-12)
     metrics = PU.session_purchase_evaluate(spark, sf001).first()
     assert 0.0 <= metrics["roc_auc"] <= 1.0 and metrics["log_loss"] > 0
+
+
+def test_score_deciles_cover_every_row_in_order(spark, sf001):
+    got = sorted(tuple(r) for r in PU.purchase_score_deciles(spark, sf001).collect())
+    scored = PU.session_purchase_scoring(spark, sf001)
+    assert sum(r[1] for r in got) == scored.count()
+    means = [r[2] for r in got]
+    assert means == sorted(means)
+    assert all(1 <= r[0] <= 10 and 0.0 <= r[3] <= 1.0 for r in got)
+
+
+def test_unreadable_archives_are_reported(spark, tmp_path):
+    from visitml.plans.names import unreadable_archives
+
+    folder = tmp_path / "data"
+    folder.mkdir()
+    rows = spark.createDataFrame([("/a/ok.zip", b"PK\x05\x06" + b"\x00" * 18), ("/a/bad.zip", b"nope")],
+                                 "path string, content binary")
+    rows.write.parquet(str(folder / "name_archives.parquet"))
+    got = [r["archive"] for r in unreadable_archives(spark, str(folder)).collect()]
+    assert got == ["/a/bad.zip"]

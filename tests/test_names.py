@@ -76,3 +76,19 @@ def test_matches_plain_python(spark, request, folder):
     both = sorted((y, n, c, totals[(y, "M", n)]) for (y, g, n), c in totals.items()
                   if g == "F" and totals.get((y, "M", n), 0) > 0 and c > 0)
     assert sorted(tuple(r)[:4] for r in N.names_both_genders(spark, data_dir).collect()) == both
+
+
+def test_delimited_load_is_strict_and_keeps_the_old_table(spark, tmp_path):
+    from visitml.sources.delimited import load_delimited
+
+    good = tmp_path / "good"
+    good.mkdir()
+    (good / "yob2010.txt").write_bytes(b"Ada,F,90\r\nBea,F,70\r\nGus,M,5\r\n")
+    table = load_delimited(spark, str(good), "name string, gender string, count bigint", "names_csv", "names2010")
+    assert sorted(tuple(r) for r in table.collect()) == [("Ada", "F", 90), ("Bea", "F", 70), ("Gus", "M", 5)]
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    (bad / "yob2010.txt").write_bytes(b"Ada,F,90\r\nJo,M,x\r\n")
+    with pytest.raises(Exception):
+        load_delimited(spark, str(bad), "name string, gender string, count bigint", "names_csv", "names2010")
+    assert open_table(spark, "names_csv", "names2010").count() == 3
