@@ -78,3 +78,15 @@ def test_cap_takes_the_same_rows_every_time(spark, sf001):
     a = S.purchase_training_set(s, cap=100).collect()
     b = S.purchase_training_set(s.repartition(7), cap=100).collect()
     assert len(a) == 100 and normalized(a) == normalized(b)
+
+
+def test_cap_keeps_the_rows_with_smallest_hashes(spark):
+    from pyspark.sql import functions as F
+
+    from visitml.operators.ranking import cap_rows
+
+    df = spark.range(20000).select((F.col("id") % 5000).alias("a"), (F.col("id") % 7).alias("b"))
+    got = cap_rows(df, 1234)
+    expected = df.withColumn("h", F.xxhash64("a", "b")).orderBy("h", "a", "b").limit(1234).drop("h")
+    assert normalized(got.collect()) == normalized(expected.collect())
+    assert cap_rows(df, 50000).count() == 20000

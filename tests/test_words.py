@@ -41,10 +41,10 @@ def test_lookup_keeps_repeats_and_empty_result_keeps_schema(spark):
 def test_case_folding_laws(spark):
     composed, decomposed = "caf\u00e9", "cafe\u0301"
     rows = [(" The", 1, "a"), ("the ", 2, "b"), ("THE", 3, "a"), (composed, 4, "a"), (decomposed, 5, "b"),
-            ("STRASSE", 1, "a"), ("straße", 1, "a"), ("  ", 9, "a")]
+            ("STRASSE", 1, "a"), ("straße", 1, "a"), ("  ", 9, "a"), ("\tthe\n", 1, "c")]
     df = spark.createDataFrame(rows, "word string, word_count bigint, corpus string")
     got = {r["word_key"]: (r["total"], r["corpora"]) for r in W.case_folded_totals(df).collect()}
-    assert got == {"the": (6, 2), composed: (9, 2), "strasse": (1, 1), "straße": (1, 1)}
+    assert got == {"the": (7, 3), composed: (9, 2), "strasse": (1, 1), "straße": (1, 1)}
 
 
 def test_top_words_tie_break_and_short_corpus(spark):

@@ -42,12 +42,29 @@ def sort_all(df: DataFrame, by: Sequence[Column | str], tiebreak: Sequence[Colum
 
 
 def cap_rows(df: DataFrame, n: int, key: Sequence[Column | str] | None = None) -> DataFrame:
-    """At most ``n`` rows. The chosen rows are those with the smallest hash of
-    ``key`` (all columns by default), so a recomputed partition picks the
-    same rows and repeated runs train on the same set."""
+    """At most ``n`` rows: all of them when they fit, otherwise the ``n`` with
+    the smallest hash of ``key`` (all columns by default), ties by the key.
+
+    The choice is repeatable, so a recomputed partition picks the same rows.
+    Nothing is sorted when the rows fit. Otherwise an approximate quantile of
+    the hash gives a cut that keeps slightly more than ``n`` rows in a
+    distributed filter, and only those reach the final exact top-n; a plain
+    top-n would merge up to ``n`` rows from every task in a single task.
+    """
     cols = [F.col(c) if isinstance(c, str) else c for c in (key or df.columns)]
-    return (df.withColumn("_cap_order", F.xxhash64(*cols))
-              .orderBy("_cap_order", *cols).limit(n).drop("_cap_order"))
+    hashed = df.withColumn("_cap_order", F.xxhash64(*cols))
+    total = hashed.count()
+    if total <= n:
+        return df
+    fraction = min(1.0, 1.1 * n / total)
+    accuracy = int(min(1_000_000, max(10_000, 20 * total / max(n, 1))))
+    while True:
+        cut = hashed.agg(F.percentile_approx("_cap_order", fraction, accuracy)).first()[0]
+        kept = hashed.where(F.col("_cap_order") <= F.lit(cut))
+        if fraction >= 1.0 or kept.count() >= n:
+            break
+        fraction = min(1.0, fraction * 2)
+    return kept.orderBy("_cap_order", *cols).limit(n).drop("_cap_order")
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], by: Column | str, k: int,

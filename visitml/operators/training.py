@@ -155,22 +155,26 @@ def _assemble(label, enc, numeric, categorical, b, w_num, w_cat, index, opts) ->
 
 
 def fit_converged(df: DataFrame, label: str, numeric: list[str], categorical: list[str],
-                  max_iter: int = 100, tol: float = 1e-12, solver: str = "newton") -> LogisticModel:
+                  max_iter: int = 100, tol: float = 1e-12, solver: str = "auto") -> LogisticModel:
     """Unpenalised logistic regression run to its optimum.
 
-    ``solver="newton"`` (the default) takes Newton steps until the largest
+    ``solver="newton"`` takes Newton steps until the largest
     change of a parameter is below ``tol``. Each step is one distributed
     aggregation of the gradient and of the Hessian ``X'WX``; every row adds
     only the pairs of its own non-zero features (intercept, numerics and one
     indicator per category), so the aggregate has one group per non-zero
     Hessian entry. The step itself is a least-squares solve on the driver,
     whose size is the number of model parameters; it copes with the full,
-    hence collinear, indicator sets. ``solver="lbfgs"`` uses MLlib instead.
+    hence collinear, indicator sets. ``solver="lbfgs"`` uses MLlib instead,
+    whose steps need only the gradient; ``"auto"`` (the default) takes Newton
+    steps up to ``MAX_NEWTON_PARAMETERS`` parameters and L-BFGS beyond.
     """
+    if solver not in ("newton", "lbfgs", "auto"):
+        raise ValueError(f"unknown solver {solver!r}")
+    if solver == "auto":
+        solver = "newton" if _parameter_count(df, numeric, categorical) <= MAX_NEWTON_PARAMETERS else "lbfgs"
     if solver == "lbfgs":
         return _fit_lbfgs(df, label, numeric, categorical, max_iter=max(max_iter, 300), tol=1e-10)
-    if solver != "newton":
-        raise ValueError(f"unknown solver {solver!r}")
     import numpy as np
 
     rows, n, _ = _checked_rows(df, label)
@@ -201,7 +205,16 @@ def fit_converged(df: DataFrame, label: str, numeric: list[str], categorical: li
                      beta[1 + j:].tolist(), index, opts)
 
 
-MAX_NEWTON_PARAMETERS = 5000
+MAX_NEWTON_PARAMETERS = 2000
+
+
+def _parameter_count(df: DataFrame, numeric: list[str], categorical: list[str]) -> int:
+    """Intercept, numerics and distinct category values (NULL included)."""
+    if not categorical:
+        return 1 + len(numeric)
+    counts = df.agg(*[F.count_distinct(category_text(df, c)).alias(c) for c in categorical],
+                    *[F.max(category_text(df, c).isNull().cast("int")).alias(f"_n{c}") for c in categorical]).first()
+    return 1 + len(numeric) + sum(int(counts[c]) + int(counts[f"_n{c}"] or 0) for c in categorical)
 
 
 def _newton_terms(encoded: DataFrame, j: int, k: int) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitml.functions.text import word_key
+from visitml.functions.text import with_word_key
 from visitml.operators.ranking import top_k_per_group
 from visitml.sources.tables import read_words
 
@@ -34,10 +34,11 @@ def case_folded_totals(words: DataFrame) -> DataFrame:
     """Totals and corpus spread per word key (trimmed, NFC, lower-cased).
 
     Rows are first summed per exact (word, corpus), so the key is computed
-    once per distinct pair rather than per stored row.
+    once per distinct pair rather than per stored row, and only non-ASCII
+    words take the Python path.
     """
     per_word = words.groupBy("word", "corpus").agg(F.sum("word_count").alias("total"))
-    keyed = per_word.withColumn("word_key", word_key("word")).where(F.length("word_key") > 0)
+    keyed = with_word_key(per_word).where(F.length("word_key") > 0)
     return keyed.groupBy("word_key").agg(
         F.sum("total").cast("bigint").alias("total"),
         F.countDistinct("corpus").cast("bigint").alias("corpora"))
