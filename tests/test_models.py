@@ -174,3 +174,10 @@ def test_unreadable_archives_are_reported(spark, tmp_path):
     rows.write.parquet(str(folder / "name_archives.parquet"))
     got = [r["archive"] for r in unreadable_archives(spark, str(folder)).collect()]
     assert got == ["/a/bad.zip"]
+
+
+def test_return_buyer_deciles_cover_the_evaluation_rows(spark, sf001):
+    got = RB.return_buyer_score_deciles(spark, sf001).collect()
+    rows = RB._rich_test_rows(spark, sf001, RB.Periods()).count()
+    assert sum(r["visits"] for r in got) == rows
+    assert [r["mean_probability"] for r in sorted(got)] == sorted(r["mean_probability"] for r in got)

@@ -136,3 +136,15 @@ def return_buyer_lab(spark: SparkSession, data_dir: str) -> DataFrame:
     return basic.unionByName(rich).select(
         "*", F.lit(int(counts["n"])).alias("scored_visits"),
         F.lit(int(counts["buyers"] or 0)).cast("bigint").alias("predicted_buyers"))
+
+
+def return_buyer_score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibration of the richer model on the May and June 2017 first visits:
+    per tenth of rows by predicted probability, the mean probability and the
+    observed rate of later purchases."""
+    from visitml.plans.purchase import score_deciles
+
+    p = Periods()
+    scored = predict(rich_model(spark, data_dir, p), _rich_test_rows(spark, data_dir, p))
+    deciles = score_deciles(scored, label=LABEL, probability=f"predicted_{LABEL}_probability")
+    return deciles.withColumnRenamed("sessions", "visits").withColumnRenamed("purchase_rate", "return_buyer_rate")
