@@ -52,3 +52,24 @@ def test_profile_counts_only_null_columns(spark):
                                "a string, s struct<x: bigint>, h array<bigint>")
     got = {r["column_name"]: tuple(r)[1:] for r in profile_table(df).collect()}
     assert got == {"a": ("string", 2, 1), "s": ("struct<x:bigint>", 2, 1), "h": ("array<bigint>", 2, 1)}
+
+
+def test_shard_directory_prunes_to_the_range(spark, odd, tmp_path):
+    import contextlib
+    import io
+
+    from visitml.sources.tables import read_sessions, read_shard_directory, scan_shards
+
+    sessions = read_sessions(spark, odd)
+    folder = str(tmp_path / "shards")
+    sessions.where("table_suffix BETWEEN '20170101' AND '20170110'").write.partitionBy("table_suffix").parquet(folder)
+    schema = sessions.drop("table_suffix").schema
+    table = read_shard_directory(spark, folder, schema)
+    ranged = scan_shards(table, "20170103", "20170105")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        ranged.explain("formatted")
+    assert "PartitionFilters" in out.getvalue()
+    assert dict(table.schema.fields and [(f.name, f.dataType.simpleString()) for f in table.schema.fields])["table_suffix"] == "string"
+    expected = sessions.where("table_suffix BETWEEN '20170103' AND '20170105'").count()
+    assert ranged.count() == expected

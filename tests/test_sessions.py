@@ -90,3 +90,26 @@ def test_cap_keeps_the_rows_with_smallest_hashes(spark):
     expected = df.withColumn("h", F.xxhash64("a", "b")).orderBy("h", "a", "b").limit(1234).drop("h")
     assert normalized(got.collect()) == normalized(expected.collect())
     assert cap_rows(df, 50000).count() == 20000
+
+
+def test_non_numeric_action_type_fails_the_job(spark):
+    import pytest
+
+    from visitml.plans import traffic as T
+
+    s = small_sessions(spark)
+    bad = s.limit(1).withColumn("hits", hits_with_action("two"))
+    with pytest.raises(Exception, match="action_type is not an integer"):
+        T.funnel_reach(bad).collect()
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="action_type is not an integer"):
+            T.funnel_reach(bad).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def hits_with_action(text):
+    from pyspark.sql import functions as F
+
+    return F.array(F.struct(F.struct(F.lit(text).alias("action_type")).alias("eCommerceAction")))

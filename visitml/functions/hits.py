@@ -35,7 +35,15 @@ def explode_hits(sessions: DataFrame, keep: list[str], leaves: dict[str, str]) -
                     .select(*keep, "_hit.*"))
 
 
+def strict_long(text: Column, what: str) -> Column:
+    """Text read as an integer; NULL stays NULL and any other text that is not
+    an integer fails the job, whatever the session's ANSI setting."""
+    value = text.try_cast("bigint")
+    return F.when(text.isNotNull() & value.isNull(),
+                  F.raise_error(F.concat(F.lit(f"{what} is not an integer: "), text))).otherwise(value)
+
+
 def action_types_as_long() -> Column:
     """Every hit's ``eCommerceAction.action_type`` read as an integer; NULL stays
-    NULL and non-numeric text fails the job (ANSI cast)."""
-    return F.transform(leaf("eCommerceAction.action_type"), lambda x: x.cast("bigint"))
+    NULL and non-numeric text fails the job."""
+    return F.transform(leaf("eCommerceAction.action_type"), lambda x: strict_long(x, "action_type"))

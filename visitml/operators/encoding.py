@@ -77,11 +77,11 @@ def learn_encoding(df: DataFrame, numeric: list[str], categorical: list[str],
                           for name in categorical])
         counts = (df.select(F.explode(pairs).alias("p")).select("p.*")
                     .groupBy("feature", "value").agg(F.count(F.lit(1)).alias("rows")))
-        n = counts.count()
-        if n > max_vocabulary:
-            raise ValueError(f"{n} category values exceed the vocabulary limit of {max_vocabulary}")
+        collected = counts.limit(max_vocabulary + 1).collect()
+        if len(collected) > max_vocabulary:
+            raise ValueError(f"more than {max_vocabulary} category values; the vocabulary limit is {max_vocabulary}")
         by_feature: dict[str, list[tuple[str | None, int]]] = {name: [] for name in categorical}
-        for row in counts.collect():
+        for row in collected:
             by_feature[row["feature"]].append((row["value"], int(row["rows"])))
         for name in categorical:
             by_feature[name].sort(key=lambda vc: (vc[0] is not None, vc[0] or ""))
