@@ -1,12 +1,12 @@
 """Zip archives held as binary rows (path, content), as Spark's ``binaryFile``
 source lists them.
 
-Only the unzip step runs in Python: a ``mapInPandas`` task opens each archive
-from its bytes and streams out one row per member or per text line, in
-bounded batches. Everything after that (splitting fields, validating,
-typing, aggregating) is Spark expressions. Archives are spread over tasks by
-a hash of their path first, because a table of archives may keep many of
-them in one Parquet row group.
+Only the unzip step runs in Python: ``mapInPandas`` tasks open archives from
+their bytes and stream out one row per member or per text line, in bounded
+batches. Everything after that (splitting fields, validating, typing,
+aggregating) is Spark expressions. Work is spread over tasks by a hash of the
+archive path, or of (archive, member) for reading lines, because a table of
+archives may keep many of them in one Parquet row group.
 """
 
 from __future__ import annotations
@@ -64,36 +64,45 @@ def archive_members(archives: DataFrame) -> DataFrame:
     return _spread(archives).mapInPandas(_members, MEMBER_SCHEMA)
 
 
-def _lines_of(member_pattern: str):
+def _units_of(member_pattern: str):
+    """One row per matching member: (archive, member, content of the archive)."""
     pattern = re.compile(member_pattern)
 
-    def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows: list[tuple] = []
+    def units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 try:
-                    archive = zipfile.ZipFile(io.BytesIO(content))
+                    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                        names = [i.filename for i in archive.infolist()
+                                 if not i.is_dir() and pattern.match(i.filename.rsplit("/", 1)[-1])]
                 except (zipfile.BadZipFile, OSError, ValueError, EOFError):
                     continue
-                with archive:
-                    for info in archive.infolist():
-                        if info.is_dir() or not pattern.match(info.filename.rsplit("/", 1)[-1]):
-                            continue
-                        text = archive.read(info).decode("utf-8", errors="replace")
-                        if text.startswith(BOM):
-                            text = text[1:]
-                        for number, line in enumerate(text.split("\n"), start=1):
-                            if line.endswith("\r"):
-                                line = line[:-1]
-                            if line:
-                                rows.append((path, info.filename, number, line))
-                            if len(rows) >= BATCH_LINES:
-                                yield pd.DataFrame(rows, columns=["archive", "member", "line_number", "line"])
-                                rows = []
-        if rows:
-            yield pd.DataFrame(rows, columns=["archive", "member", "line_number", "line"])
-
-    return lines
+                if names:
+                    yield pd.DataFrame({"archive": path, "member": names, "content": [content] * len(names)})
+
+    return units
+
+
+def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The non-empty lines of each (archive, member, content) row, in batches."""
+    columns = ["archive", "member", "line_number", "line"]
+    rows: list[tuple] = []
+    for batch in batches:
+        for path, member, content in zip(batch["archive"], batch["member"], batch["content"]):
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                text = archive.read(member).decode("utf-8", errors="replace")
+            if text.startswith(BOM):
+                text = text[1:]
+            for number, line in enumerate(text.split("\n"), start=1):
+                if line.endswith("\r"):
+                    line = line[:-1]
+                if line:
+                    rows.append((path, member, number, line))
+                if len(rows) >= BATCH_LINES:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+    if rows:
+        yield pd.DataFrame(rows, columns=columns)
 
 
 def member_lines(archives: DataFrame, member_pattern: str = YEARLY_MEMBER) -> DataFrame:
@@ -101,8 +110,16 @@ def member_lines(archives: DataFrame, member_pattern: str = YEARLY_MEMBER) -> Da
     ``member_pattern``: UTF-8, split on LF with a trailing CR removed, a
     leading byte-order mark dropped. Line numbers count empty lines too.
     Archives that cannot be opened give no lines (``archive_members`` reports
-    them)."""
-    return _spread(archives).mapInPandas(_lines_of(member_pattern), LINE_SCHEMA)
+    them).
+
+    The work is split by member, not by archive: a first pass lists the
+    matching members of each archive, the (archive, member) units are
+    shuffled apart, and each task decompresses only its own member. An archive
+    holding a third of all names is therefore unzipped by many tasks.
+    """
+    units = archives.select("path", "content").mapInPandas(
+        _units_of(member_pattern), "archive string, member string, content binary")
+    return units.repartition("archive", "member").mapInPandas(_member_lines, LINE_SCHEMA)
 
 
 def delimited_fields(lines: DataFrame, separator: str = ",", fields: int = 3) -> DataFrame:
