@@ -7,21 +7,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def col(path: str) -> Column:
-    """A column or a dotted path into structs, e.g. ``totals.pageviews``."""
-    return F.col(path)
-
-
 def fill_null(column: Column | str, default) -> Column:
     """``COALESCE(x, default)``: NULL becomes the default, other values stay."""
     c = F.col(column) if isinstance(column, str) else column
     return F.coalesce(c, F.lit(default))
 
 
-def zero_if_null(path: str) -> Column:
-    return fill_null(path, 0)
-
-
 def bought(path: str = "totals.transactions") -> Column:
     """A session that bought: transactions above zero. NULL is not a purchase."""
     return F.coalesce(F.col(path) > 0, F.lit(False))

@@ -38,9 +38,6 @@ class Encoding:
     categories: dict[str, list[tuple[str | None, int]]] = field(default_factory=dict)
     rows: int = 0
 
-    def vocabulary_size(self) -> int:
-        return sum(len(v) for v in self.categories.values())
-
 
 def category_text(df: DataFrame, name: str) -> Column:
     """A categorical feature as text, so booleans and strings share one form."""

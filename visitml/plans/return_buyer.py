@@ -20,7 +20,7 @@ from visitml.operators.ranking import sort_all
 from visitml.operators.training import fit_converged, fit_fixed_step
 from visitml.plans.sessions import (BASIC_FEATURES, LABEL, RICH_CATEGORIES, RICH_COLUMNS, RICH_NUMERIC,
                                     first_visit_basic_set, first_visit_rich_set, return_buyer_labels)
-from visitml.sources.catalog import create_dataset
+from visitml.sources.catalog import create_dataset, publish_table, source_tag
 from visitml.sources.tables import read_sessions
 
 DATASET = "ecommerce"
@@ -53,23 +53,30 @@ def _stored_or_trained(spark: SparkSession, data_dir: str, name: str, tag: str,
     return model
 
 
-def basic_model(spark: SparkSession, data_dir: str, p: Periods = Periods()) -> LogisticModel:
+def _labels(spark: SparkSession, data_dir: str, labels: DataFrame | None) -> DataFrame:
+    return labels if labels is not None else return_buyer_labels(read_sessions(spark, data_dir))
+
+
+def basic_model(spark: SparkSession, data_dir: str, p: Periods = Periods(),
+                labels: DataFrame | None = None) -> LogisticModel:
     def train():
         sessions = read_sessions(spark, data_dir)
-        rows = first_visit_basic_set(sessions, return_buyer_labels(sessions), p.train_lo, p.train_hi)
+        rows = first_visit_basic_set(sessions, _labels(spark, data_dir, labels), p.train_lo, p.train_hi)
         return fit_converged(rows, LABEL, BASIC_FEATURES, [])
     return _stored_or_trained(spark, data_dir, BASIC_MODEL, f"converged {p}", train)
 
 
-def _rich_training_rows(spark: SparkSession, data_dir: str, p: Periods) -> DataFrame:
+def _rich_training_rows(spark: SparkSession, data_dir: str, p: Periods,
+                        labels: DataFrame | None = None) -> DataFrame:
     sessions = read_sessions(spark, data_dir)
-    rows = first_visit_rich_set(sessions, return_buyer_labels(sessions), p.train_lo, p.train_hi, separator="")
+    rows = first_visit_rich_set(sessions, _labels(spark, data_dir, labels), p.train_lo, p.train_hi, separator="")
     return rows.drop("unique_session_id")
 
 
-def rich_model(spark: SparkSession, data_dir: str, p: Periods = Periods()) -> LogisticModel:
+def rich_model(spark: SparkSession, data_dir: str, p: Periods = Periods(),
+               labels: DataFrame | None = None) -> LogisticModel:
     def train():
-        return fit_converged(_rich_training_rows(spark, data_dir, p), LABEL, RICH_NUMERIC, RICH_CATEGORIES)
+        return fit_converged(_rich_training_rows(spark, data_dir, p, labels), LABEL, RICH_NUMERIC, RICH_CATEGORIES)
     return _stored_or_trained(spark, data_dir, RICH_MODEL, f"converged {p}", train)
 
 
@@ -86,23 +93,23 @@ def grade_model(spark: SparkSession, model: LogisticModel, rows: DataFrame) -> D
     return graded(spark, exact_auc(scored, LABEL, f"predicted_{LABEL}_probability"))
 
 
-def return_basic_model_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_basic_model_grade(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
     p = Periods()
-    model = basic_model(spark, data_dir, p)
+    model = basic_model(spark, data_dir, p, labels)
     sessions = read_sessions(spark, data_dir)
-    rows = first_visit_basic_set(sessions, return_buyer_labels(sessions), p.test_lo, p.test_hi)
+    rows = first_visit_basic_set(sessions, _labels(spark, data_dir, labels), p.test_lo, p.test_hi)
     return grade_model(spark, model, rows)
 
 
-def _rich_test_rows(spark: SparkSession, data_dir: str, p: Periods) -> DataFrame:
+def _rich_test_rows(spark: SparkSession, data_dir: str, p: Periods, labels: DataFrame | None = None) -> DataFrame:
     sessions = read_sessions(spark, data_dir)
-    rows = first_visit_rich_set(sessions, return_buyer_labels(sessions), p.test_lo, p.test_hi, separator="")
+    rows = first_visit_rich_set(sessions, _labels(spark, data_dir, labels), p.test_lo, p.test_hi, separator="")
     return rows.drop("unique_session_id")
 
 
-def return_rich_model_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_rich_model_grade(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
     p = Periods()
-    return grade_model(spark, rich_model(spark, data_dir, p), _rich_test_rows(spark, data_dir, p))
+    return grade_model(spark, rich_model(spark, data_dir, p, labels), _rich_test_rows(spark, data_dir, p, labels))
 
 
 def return_rich_fixed_step_grade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,20 +125,27 @@ def score_first_visits(model: LogisticModel, rows: DataFrame) -> DataFrame:
                     tiebreak=RICH_COLUMNS)
 
 
-def return_buyer_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_buyer_scoring(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
     p = Periods()
-    model = rich_model(spark, data_dir, p)
+    model = rich_model(spark, data_dir, p, labels)
     sessions = read_sessions(spark, data_dir)
-    rows = first_visit_rich_set(sessions, return_buyer_labels(sessions), p.score_lo, p.score_hi, separator="-")
+    rows = first_visit_rich_set(sessions, _labels(spark, data_dir, labels), p.score_lo, p.score_hi, separator="-")
     return score_first_visits(model, rows)
 
 
 def return_buyer_lab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run as one report: both grades and the number of July first
-    visits predicted to buy on a return visit."""
-    basic = return_basic_model_grade(spark, data_dir).select(F.lit(BASIC_MODEL).alias("model"), "*")
-    rich = return_rich_model_grade(spark, data_dir).select(F.lit(RICH_MODEL).alias("model"), "*")
-    scored = return_buyer_scoring(spark, data_dir)
+    visits predicted to buy on a return visit.
+
+    The labels read the whole table; they are computed once, written to the
+    dataset and read back by every step, instead of once per training and
+    evaluation set."""
+    create_dataset(spark, DATASET, DESCRIPTION)
+    labels = publish_table(return_buyer_labels(read_sessions(spark, data_dir)), DATASET,
+                           source_tag(data_dir, "return_buyer_labels"))
+    basic = return_basic_model_grade(spark, data_dir, labels).select(F.lit(BASIC_MODEL).alias("model"), "*")
+    rich = return_rich_model_grade(spark, data_dir, labels).select(F.lit(RICH_MODEL).alias("model"), "*")
+    scored = return_buyer_scoring(spark, data_dir, labels)
     counts = scored.agg(F.count(F.lit(1)).alias("n"), F.sum(f"predicted_{LABEL}").alias("buyers")).first()
     return basic.unionByName(rich).select(
         "*", F.lit(int(counts["n"])).alias("scored_visits"),

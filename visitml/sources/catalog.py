@@ -56,10 +56,6 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
-def dataset_exists(spark: SparkSession, name: str) -> bool:
-    return bool(spark.catalog.databaseExists(_check_name(name)))
-
-
 def dataset_location(spark: SparkSession, name: str) -> str:
     """Where a dataset keeps its tables: its database location when the catalog
     knows it, otherwise its folder under the shared folder."""
