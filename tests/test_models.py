@@ -181,3 +181,15 @@ def test_return_buyer_deciles_cover_the_evaluation_rows(spark, sf001):
     rows = RB._rich_test_rows(spark, sf001, RB.Periods()).count()
     assert sum(r["visits"] for r in got) == rows
     assert [r["mean_probability"] for r in sorted(got)] == sorted(r["mean_probability"] for r in got)
+
+
+def test_labs_agree_with_their_steps(spark, sf001):
+    lab = {(r["section"], r["name"]): r["value"] for r in PU.session_purchase_lab(spark, sf001).collect()}
+    metrics = PU.session_purchase_evaluate(spark, sf001).first().asDict()
+    for k, v in metrics.items():
+        assert lab[("evaluation", k)] == (pytest.approx(v) if v is not None else None)
+    countries = {r["country"]: r["total_predicted_purchases"] for r in PU.predicted_purchases_by_country(spark, sf001).collect()}
+    assert {n: v for (sec, n), v in lab.items() if sec == "country"} == countries
+    report = {r["model"]: r for r in RB.return_buyer_lab(spark, sf001).collect()}
+    assert report[RB.BASIC_MODEL]["roc_auc"] == pytest.approx(RB.return_basic_model_grade(spark, sf001).first()["roc_auc"])
+    assert report[RB.RICH_MODEL]["scored_visits"] == RB.return_buyer_scoring(spark, sf001).count()

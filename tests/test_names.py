@@ -92,3 +92,16 @@ def test_delimited_load_is_strict_and_keeps_the_old_table(spark, tmp_path):
     with pytest.raises(Exception):
         load_delimited(spark, str(bad), "name string, gender string, count bigint", "names_csv", "names2010")
     assert open_table(spark, "names_csv", "names2010").count() == 3
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf001"])
+def test_member_listing_matches_zipfile(spark, request, folder):
+    import pyarrow.parquet as pq
+
+    data_dir = request.getfixturevalue(folder)
+    expected = []
+    for row in pq.read_table(f"{data_dir}/name_archives.parquet", columns=["path", "content"]).to_pylist():
+        with zipfile.ZipFile(io.BytesIO(row["content"])) as z:
+            expected += [(row["path"], i.filename, i.file_size) for i in z.infolist() if not i.is_dir()]
+    got = [tuple(r) for r in N.archive_member_listing(spark, data_dir).collect()]
+    assert sorted(got) == sorted(expected)

@@ -73,3 +73,13 @@ def test_shard_directory_prunes_to_the_range(spark, odd, tmp_path):
     assert dict(table.schema.fields and [(f.name, f.dataType.simpleString()) for f in table.schema.fields])["table_suffix"] == "string"
     expected = sessions.where("table_suffix BETWEEN '20170103' AND '20170105'").count()
     assert ranged.count() == expected
+
+
+def test_profile_matches_duckdb_counts(spark, odd):
+    con = oracle(odd)
+    got = {r["column_name"]: r for r in Q.table_profile(spark, odd).collect()}
+    total = con.sql("SELECT COUNT(*) FROM web_sessions").fetchall()[0][0]
+    for name, r in got.items():
+        nulls = con.sql(f'SELECT COUNT(*) FROM web_sessions WHERE "{name}" IS NULL').fetchall()[0][0]
+        assert (r["row_count"], r["null_count"]) == (total, nulls), name
+    assert got["hits"]["data_type"].startswith("array<struct<hitNumber:bigint")

@@ -138,11 +138,12 @@ def _names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_member_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members with their uncompressed size. Archives that cannot be opened are
-    reported in the log and in ``unreadable_archives``."""
+    """Members with their uncompressed size. Archives that cannot be opened
+    give no rows; their number is logged and ``unreadable_archives`` lists them."""
     members = archive_members(read_archives(spark, data_dir)).persist()
-    for r in members.where(F.col("error").isNotNull()).select("archive", "error").collect():
-        log.warning("archive %s cannot be opened: %s", r["archive"], r["error"])
+    broken = members.where(F.col("error").isNotNull()).count()
+    if broken:
+        log.warning("%d archives cannot be opened; unreadable_archives lists them", broken)
     return members.where(F.col("error").isNull()).select("archive", "member", "size")
 
 
