@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitml.operators.encoding import encoding_table, learn_encoding
-from visitml.operators.metrics import evaluate
+from visitml.operators.metrics import evaluate, score_deciles
 from visitml.operators.model import LogisticModel, load_model, predict, store_model, weights_view
 from visitml.operators.ranking import top_k
 from visitml.operators.training import fit_fixed_step
 from visitml.plans.sessions import purchase_rows, purchase_training_set
-from visitml.sources.catalog import create_dataset
+from visitml.sources.catalog import create_dataset, open_table
 from visitml.sources.tables import read_sessions
 
 DATASET = "purchase_lab"
@@ -83,8 +83,6 @@ def session_purchase_feature_encoding(spark: SparkSession, data_dir: str) -> Dat
 
 def session_purchase_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     purchase_model(spark, data_dir)
-    from visitml.sources.catalog import open_table
-
     return weights_view(open_table(spark, DATASET, MODEL))
 
 
@@ -139,29 +137,6 @@ def session_purchase_lab(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_rows.unionByName(by_country).unionByName(by_visitor)
 
 
-def score_deciles(scored: DataFrame, label: str = "label",
-                  probability: str = "predicted_label_probability", accuracy: int = 10000) -> DataFrame:
-    """Calibration by tenths of the scored rows: per decile of predicted
-    probability, the rows, their mean probability and their observed label rate.
-
-    The nine cut points are approximate quantiles computed in one distributed
-    aggregation; each row then finds its decile by comparing with them, so no
-    window orders the whole table in one partition. Rows tied on a cut point
-    share the lower decile, so deciles can hold unequal numbers of rows.
-    """
-    cuts = scored.agg(F.percentile_approx(probability, [i / 10 for i in range(1, 10)], accuracy)).first()[0]
-    if cuts is None:
-        return scored.sparkSession.createDataFrame(
-            [], "decile int, sessions bigint, mean_probability double, purchase_rate double")
-    p = F.col(probability)
-    decile = F.lit(1)
-    for c in cuts:
-        decile = decile + F.when(p > F.lit(float(c)), 1).otherwise(0)
-    return (scored.groupBy(decile.cast("int").alias("decile"))
-                  .agg(F.count(F.lit(1)).alias("sessions"), F.avg(p).alias("mean_probability"),
-                       F.avg(F.col(label).cast("double")).alias("purchase_rate")))
-
-
 def purchase_score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     s = PurchaseSettings()
     model = purchase_model(spark, data_dir, s)

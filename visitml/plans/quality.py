@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from visitml.functions.columns import days_between, session_key
 from visitml.functions.hits import explode_hits, hit_count, leaf
-from visitml.sources.catalog import publish_table, source_tag
+from visitml.sources.catalog import open_table, publish_table, source_tag
 from visitml.sources.profile import profile_table
 from visitml.sources.tables import read_sessions, scan_shards
 
@@ -132,8 +132,6 @@ def merge_shards_into_table(sessions: DataFrame, dataset: str = "sessions_merged
     as merging them one by one in shard order. The rejects are written to
     ``<table>_rejects``.
     """
-    from visitml.sources.catalog import open_table
-
     spark = sessions.sparkSession
     current = open_table(spark, dataset, table)
     merged, rejects = upsert_shards(current, sessions)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitml.operators.metrics import exact_auc, graded
+from visitml.operators.metrics import exact_auc, graded, score_deciles
 from visitml.operators.model import LogisticModel, load_model, predict, store_model
 from visitml.operators.ranking import sort_all
 from visitml.operators.training import fit_converged, fit_fixed_step
@@ -156,8 +156,6 @@ def return_buyer_score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibration of the richer model on the May and June 2017 first visits:
     per tenth of rows by predicted probability, the mean probability and the
     observed rate of later purchases."""
-    from visitml.plans.purchase import score_deciles
-
     p = Periods()
     scored = predict(rich_model(spark, data_dir, p), _rich_test_rows(spark, data_dir, p))
     deciles = score_deciles(scored, label=LABEL, probability=f"predicted_{LABEL}_probability")
