@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 from conftest import oracle
-from reference_models import auc, design, fixed_steps, newton_fit, probabilities
+from brute_force_models import auc, design, fixed_steps, newton_fit, probabilities
 
 from visitml.functions.columns import grade_value
 from visitml.operators.metrics import evaluation_values

@@ -3,7 +3,7 @@ import io
 import zipfile
 
 import pytest
-import reference_names as R
+import plain_names as R
 
 from visitml.plans import names as N
 from visitml.sources.archives import archive_members

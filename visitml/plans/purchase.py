@@ -19,7 +19,7 @@ from visitml.operators.model import LogisticModel, load_model, predict, store_mo
 from visitml.operators.ranking import top_k
 from visitml.operators.training import fit_fixed_step
 from visitml.plans.sessions import purchase_rows, purchase_training_set
-from visitml.sources.catalog import create_dataset, open_table
+from visitml.sources.catalog import create_dataset, input_signature, open_table
 from visitml.sources.tables import read_sessions
 
 DATASET = "purchase_lab"
@@ -55,7 +55,7 @@ def purchase_model(spark: SparkSession, data_dir: str, s: PurchaseSettings = Pur
     """The stored model trained on this folder's sessions with these settings;
     trained and stored first when the stored one was trained on other input."""
     stored = load_model(spark, dataset, name)
-    source = {"source": data_dir, "settings": repr(s)}
+    source = {"source": data_dir, "inputs": input_signature(read_sessions(spark, data_dir)), "settings": repr(s)}
     if stored is not None and all(stored.options.get(k) == v for k, v in source.items()):
         return stored
     create_dataset(spark, dataset, DESCRIPTION)

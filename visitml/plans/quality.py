@@ -180,7 +180,7 @@ def session_shard_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*SESSION_KEY, SHARD)
 
 
-# Reference SQL for DuckDB, over views named after the tables.
+# DuckDB SQL stating the exact results, over views named after the tables.
 LATE_ROWS_SQL = """
 SELECT fullVisitorId, visitId, date, table_suffix,
   CAST(date_diff('day', strptime(date, '%Y%m%d'), strptime(table_suffix, '%Y%m%d')) AS BIGINT) AS lag_days

@@ -20,7 +20,7 @@ from visitml.operators.ranking import sort_all
 from visitml.operators.training import fit_converged, fit_fixed_step
 from visitml.plans.sessions import (BASIC_FEATURES, LABEL, RICH_CATEGORIES, RICH_COLUMNS, RICH_NUMERIC,
                                     first_visit_basic_set, first_visit_rich_set, return_buyer_labels)
-from visitml.sources.catalog import create_dataset, publish_table, source_tag
+from visitml.sources.catalog import create_dataset, input_signature, publish_table, source_tag
 from visitml.sources.tables import read_sessions
 
 DATASET = "ecommerce"
@@ -41,14 +41,16 @@ class Periods:
 
 
 def _stored_or_trained(spark: SparkSession, data_dir: str, name: str, tag: str, train) -> LogisticModel:
-    """The stored model when it was trained on this folder with the same
-    recipe; otherwise train it, store it under its name and return it."""
+    """The stored model when it was trained on the same, unchanged input files
+    with the same recipe; otherwise train it, store it under its name and
+    return it."""
     stored = load_model(spark, DATASET, name)
-    if stored is not None and stored.options.get("source") == data_dir and stored.options.get("recipe") == tag:
+    source = {"source": data_dir, "inputs": input_signature(read_sessions(spark, data_dir)), "recipe": tag}
+    if stored is not None and all(stored.options.get(k) == v for k, v in source.items()):
         return stored
     create_dataset(spark, DATASET, DESCRIPTION)
     model = train()
-    model.options.update({"source": data_dir, "recipe": tag})
+    model.options.update(source)
     store_model(spark, model, DATASET, name)
     return model
 

@@ -130,7 +130,7 @@ def first_visit_rich_set_job(spark: SparkSession, data_dir: str, lo: str = "2016
     return first_visit_rich_set(sessions, return_buyer_labels(sessions), lo, hi, separator)
 
 
-# Reference SQL for DuckDB, over views named after the tables.
+# DuckDB SQL stating the exact results, over views named after the tables.
 RETURN_BUYER_LABELS_SQL = """
 SELECT fullVisitorId,
   CAST(IF(COUNT(*) FILTER (WHERE totals.transactions > 0 AND totals.newVisits IS NULL) > 0, 1, 0) AS BIGINT)

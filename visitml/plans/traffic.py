@@ -344,7 +344,7 @@ def approx_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_pages(read_sessions(spark, data_dir))
 
 
-# Reference SQL for DuckDB, over views named after the tables.
+# DuckDB SQL stating the exact results, over views named after the tables.
 DAILY_TRAFFIC_SQL = """
 SELECT date, COUNT(*) AS sessions, COUNT(DISTINCT fullVisitorId) AS visitors,
   CAST(COALESCE(SUM(totals.pageviews), 0) AS BIGINT) AS pageviews,

@@ -105,7 +105,7 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_distinct_per_year(read_words(spark, data_dir))
 
 
-# Reference SQL for DuckDB, over views named after the tables.
+# DuckDB SQL stating the exact results, over views named after the tables.
 FRAGMENT_FREQUENCY_SQL = """
 SELECT word, CAST(SUM(word_count) AS BIGINT) AS count
 FROM word_counts WHERE contains(word, 'raisin') GROUP BY word

@@ -43,6 +43,21 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def input_signature(df: DataFrame) -> str:
+    """A short fingerprint of the files a DataFrame reads: their paths, sizes
+    and modification times, from file metadata only. A stored result tagged
+    with it is reused only while its inputs are unchanged."""
+    import hashlib
+
+    spark = df.sparkSession
+    parts = []
+    for f in sorted(df.inputFiles()):
+        hpath, fs = _hadoop_path(spark, f)
+        status = fs.getFileStatus(hpath)
+        parts.append(f"{f}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     hpath, fs = _hadoop_path(spark, path)
     return bool(fs.exists(hpath))
