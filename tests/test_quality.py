@@ -83,3 +83,18 @@ def test_profile_matches_duckdb_counts(spark, odd):
         nulls = con.sql(f'SELECT COUNT(*) FROM web_sessions WHERE "{name}" IS NULL').fetchall()[0][0]
         assert (r["row_count"], r["null_count"]) == (total, nulls), name
     assert got["hits"]["data_type"].startswith("array<struct<hitNumber:bigint")
+
+
+def test_key_collisions_on_small_rows(spark):
+    rows = [("4", 56), ("45", 6), ("45", 6), ("7", 1), (None, 456)]
+    df = spark.createDataFrame(rows, "fullVisitorId string, visitId bigint")
+    assert [tuple(r) for r in Q.key_collisions(df).collect()] == [("456", 2)]
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd):
+    from visitml.plans import traffic as T
+    from visitml.sources.tables import read_sessions
+
+    sessions = read_sessions(spark, odd)
+    for job in (T.daily_traffic, T.visitor_lifetimes, T.top_pages, Q.midnight_splits, T.first_purchase_delay):
+        assert normalized(job(sessions).collect()) == normalized(job(sessions.repartition(13)).collect()), job.__name__
