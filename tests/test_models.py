@@ -193,3 +193,68 @@ def test_labs_agree_with_their_steps(spark, sf001):
     report = {r["model"]: r for r in RB.return_buyer_lab(spark, sf001).collect()}
     assert report[RB.BASIC_MODEL]["roc_auc"] == pytest.approx(RB.return_basic_model_grade(spark, sf001).first()["roc_auc"])
     assert report[RB.RICH_MODEL]["scored_visits"] == RB.return_buyer_scoring(spark, sf001).count()
+
+
+def _purchase_reference(sf001):
+    """NumPy fit of the session-purchase model and its July scores."""
+    con = oracle(sf001)
+
+    def rows(sql):
+        rel = con.sql(sql)
+        return [dict(zip(rel.columns, r)) for r in rel.fetchall()]
+
+    train = rows(S.PURCHASE_TRAINING_SET_SQL)
+    july = rows(S.PURCHASE_TRAINING_SET_SQL.replace("'20170101' AND '20170131' LIMIT 50000", "'20170701' AND '20170801'"))
+    X = design(train, PU.NUMERIC, PU.CATEGORIES)
+    beta = fixed_steps(X, np.array([r["label"] for r in train], float), 5, 0.1, 0.1, 0.1)
+    p = probabilities(design(july, PU.NUMERIC, PU.CATEGORIES, train), beta)
+    return train, july, beta, p
+
+
+def test_purchase_weights_encoding_scores_and_metrics(spark, sf001):
+    train, july, beta, p = _purchase_reference(sf001)
+    names = [("pageviews", None)]
+    for c in PU.CATEGORIES:
+        def text(v):
+            return None if v is None else (str(v).lower() if isinstance(v, bool) else v)
+        values = sorted({text(r[c]) for r in train}, key=lambda v: (v is not None, v or ""))
+        names += [(c, v) for v in values]
+    table = {(r["feature"], r["value"]): r["weight"] for r in PU.session_purchase_model_train(spark, sf001).collect()}
+    assert table.pop(("(intercept)", None)) == pytest.approx(beta[0], abs=1e-12)
+    assert set(table) == set(names)
+    for i, key in enumerate(names):
+        assert table[key] == pytest.approx(beta[1 + i], abs=1e-12), key
+    encoding = {(r["feature"], r["value"]): r["rows"] for r in PU.session_purchase_feature_encoding(spark, sf001).collect()}
+    assert encoding[("pageviews", None)] == len(train)
+    assert encoding[("country", "")] == sum(1 for r in train if r["country"] == "")
+    scored = sorted(r["predicted_label_probability"] for r in PU.session_purchase_scoring(spark, sf001).collect())
+    assert np.max(np.abs(np.array(scored) - np.sort(p))) < 1e-12
+    y = np.array([r["label"] for r in july])
+    m = PU.session_purchase_evaluate(spark, sf001).first()
+    pred = (p > 0.5).astype(int)
+    tp, fp = int(((pred == 1) & (y == 1)).sum()), int(((pred == 1) & (y == 0)).sum())
+    clipped = np.clip(p, 1e-15, 1 - 1e-15)
+    assert m["accuracy"] == pytest.approx(float((pred == y).mean()))
+    assert m["precision"] == (None if tp + fp == 0 else pytest.approx(tp / (tp + fp)))
+    assert m["log_loss"] == pytest.approx(float(-(y * np.log(clipped) + (1 - y) * np.log(1 - clipped)).mean()))
+    assert m["roc_auc"] == pytest.approx(auc(y, p), abs=1e-9)
+
+
+def test_return_buyer_scores_match_newton(spark, sf001):
+    con = oracle(sf001)
+
+    def rows(sql):
+        rel = con.sql(sql)
+        return [dict(zip(rel.columns, r)) for r in rel.fetchall()]
+
+    train = rows(S.FIRST_VISIT_RICH_SQL.replace("'-' ||", ""))
+    score = rows(S.FIRST_VISIT_RICH_SQL.replace("'20160801' AND '20170430'", "'20170701' AND '20170801'"))
+    X = design(train, S.RICH_NUMERIC, S.RICH_CATEGORIES)
+    beta = newton_fit(X, np.array([r[S.LABEL] for r in train], float))
+    p = probabilities(design(score, S.RICH_NUMERIC, S.RICH_CATEGORIES, train), beta)
+    expected = {tuple(r[c] for c in S.RICH_COLUMNS): q for r, q in zip(score, p)}
+    got = RB.return_buyer_scoring(spark, sf001).collect()
+    assert len(got) == len(expected)
+    for r in got:
+        key = tuple(r[c] for c in S.RICH_COLUMNS)
+        assert r["predicted_will_buy_on_return_visit_probability"] == pytest.approx(expected[key], abs=1e-3)
