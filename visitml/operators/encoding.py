@@ -22,7 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_VOCABULARY = 1_000_000
+# Category values become literals of the scoring and training plans, which
+# every task receives; beyond this many the model is refused, not truncated.
+MAX_VOCABULARY = 100_000
 
 
 @dataclass
