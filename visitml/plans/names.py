@@ -148,16 +148,20 @@ def archive_member_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unreadable_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zip archives of the names table that cannot be opened, with the error."""
     members = archive_members(read_archives(spark, data_dir))
     return members.where(F.col("error").isNotNull()).select("archive", "error")
 
 
 def names_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every yearly names member into the names table, replacing an
+    earlier load, and return it; malformed lines go to the rejects table."""
     names, _ = load_names(read_archives(spark, data_dir))
     return names.select(*NAMES_COLUMNS)
 
 
 def names_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every malformed non-empty line of the yearly members, by archive, member and line number."""
     return rejected_lines(parsed_lines(read_archives(spark, data_dir))).select(
         "archive", "member", "line_number", "line")
 
@@ -174,20 +178,25 @@ def names_file_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_female_names_2010(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most common female names of 2010 over all archives, ties by name."""
     return top_names(_names(spark, data_dir), 2010, "F")
 
 
 def bottom_male_names_2010(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five least common male names of 2010 over all archives, ties by name."""
     return bottom_names(_names(spark, data_dir), 2010, "M")
 
 
 def names_rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five names for every year and gender over all archives."""
     return rank_by_year(_names(spark, data_dir))
 
 
 def names_both_genders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names given to girls and boys in the same year, with the female share."""
     return both_genders(_names(spark, data_dir))
 
 
 def name_popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly totals per name and gender with the previous year's total and the change."""
     return popularity_trend(_names(spark, data_dir))

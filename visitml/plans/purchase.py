@@ -77,16 +77,19 @@ def purchases_by(scored: DataFrame, key: str, k: int = 10) -> DataFrame:
 
 
 def session_purchase_feature_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session-purchase feature encoding learned from its training rows."""
     rows = purchase_training_set(read_sessions(spark, data_dir))
     return encoding_table(spark, learn_encoding(rows, NUMERIC, CATEGORIES))
 
 
 def session_purchase_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train (or reuse) and store the session-purchase model; return its weights."""
     purchase_model(spark, data_dir)
     return weights_view(open_table(spark, DATASET, MODEL))
 
 
 def session_purchase_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of the stored session-purchase model on the July 2017 shards."""
     s = PurchaseSettings()
     model = purchase_model(spark, data_dir, s)
     scored = score_purchases(model, read_sessions(spark, data_dir), s.test_lo, s.test_hi, s.threshold)
@@ -94,6 +97,7 @@ def session_purchase_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_purchase_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every July 2017 session scored by the stored session-purchase model."""
     s = PurchaseSettings()
     model = purchase_model(spark, data_dir, s)
     scored = score_purchases(model, read_sessions(spark, data_dir), s.test_lo, s.test_hi, s.threshold,
@@ -102,6 +106,7 @@ def session_purchase_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predicted_purchases_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten countries with the most July 2017 sessions predicted to buy."""
     s = PurchaseSettings()
     model = purchase_model(spark, data_dir, s)
     scored = score_purchases(model, read_sessions(spark, data_dir), s.test_lo, s.test_hi, s.threshold)
@@ -109,6 +114,7 @@ def predicted_purchases_by_country(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def predicted_purchases_by_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten visitors with the most July 2017 sessions predicted to buy."""
     s = PurchaseSettings()
     model = purchase_model(spark, data_dir, s)
     scored = score_purchases(model, read_sessions(spark, data_dir), s.test_lo, s.test_hi, s.threshold,
@@ -138,6 +144,7 @@ def session_purchase_lab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibration of the session-purchase model on the July 2017 shards by tenths of predicted probability."""
     s = PurchaseSettings()
     model = purchase_model(spark, data_dir, s)
     scored = score_purchases(model, read_sessions(spark, data_dir), s.test_lo, s.test_hi, s.threshold)

@@ -140,35 +140,43 @@ def merge_shards_into_table(sessions: DataFrame, dataset: str = "sessions_merged
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session table described as rows: column, type, row count and NULL count."""
     return profile_table(read_sessions(spark, data_dir))
 
 
 def late_shard_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows exported in a shard other than their report date, with the delay in days."""
     return late_rows(read_sessions(spark, data_dir))
 
 
 def midnight_split_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits that appear under more than one report date."""
     return midnight_splits(read_sessions(spark, data_dir))
 
 
 def session_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Separator-less session keys made by more than one (visitor, visit) pair."""
     return key_collisions(read_sessions(spark, data_dir))
 
 
 def shard_range_row_counts(spark: SparkSession, data_dir: str, lo: str = "20170101",
                            hi: str = "20170131") -> DataFrame:
+    """Rows per daily shard in a suffix range, with how many arrived late."""
     return shard_counts(read_sessions(spark, data_dir), lo, hi)
 
 
 def session_hits_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One flat row per hit of every session."""
     return flatten_hits(read_sessions(spark, data_dir))
 
 
 def session_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions whose totals disagree with their hits, with the failing checks."""
     return totals_disagreements(read_sessions(spark, data_dir))
 
 
 def session_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the session table without exact repeats; report rows in and out per shard."""
     _, report = write_deduplicated(read_sessions(spark, data_dir), table=source_tag(data_dir, "web_sessions"))
     return report
 

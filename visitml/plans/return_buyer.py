@@ -96,6 +96,7 @@ def grade_model(spark: SparkSession, model: LogisticModel, rows: DataFrame) -> D
 
 
 def return_basic_model_grade(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
+    """Train (or reuse) the basic return-buyer model and grade its ROC AUC on May and June 2017."""
     p = Periods()
     model = basic_model(spark, data_dir, p, labels)
     sessions = read_sessions(spark, data_dir)
@@ -110,11 +111,13 @@ def _rich_test_rows(spark: SparkSession, data_dir: str, p: Periods, labels: Data
 
 
 def return_rich_model_grade(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
+    """Train (or reuse) the richer return-buyer model and grade its ROC AUC on May and June 2017."""
     p = Periods()
     return grade_model(spark, rich_model(spark, data_dir, p, labels), _rich_test_rows(spark, data_dir, p, labels))
 
 
 def return_rich_fixed_step_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The richer model trained by 20 plain gradient steps, graded on May and June 2017."""
     p = Periods()
     return grade_model(spark, rich_fixed_step_model(spark, data_dir, p), _rich_test_rows(spark, data_dir, p))
 
@@ -128,6 +131,7 @@ def score_first_visits(model: LogisticModel, rows: DataFrame) -> DataFrame:
 
 
 def return_buyer_scoring(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
+    """July 2017 first visits scored by the richer model, predicted buyers first."""
     p = Periods()
     model = rich_model(spark, data_dir, p, labels)
     sessions = read_sessions(spark, data_dir)

@@ -111,21 +111,25 @@ def first_visit_rich_set(sessions: DataFrame, labels: DataFrame, lo: str, hi: st
 
 
 def session_purchase_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled session-purchase rows of the January 2017 shards, at most 50,000."""
     return purchase_training_set(read_sessions(spark, data_dir))
 
 
 def return_buyer_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per visitor id, whether any return visit in the whole table bought."""
     return return_buyer_labels(read_sessions(spark, data_dir))
 
 
 def first_visit_basic_set_job(spark: SparkSession, data_dir: str, lo: str = "20160801",
                               hi: str = "20170430") -> DataFrame:
+    """Labelled first visits with bounces and time on site (default August 2016 to April 2017)."""
     sessions = read_sessions(spark, data_dir)
     return first_visit_basic_set(sessions, return_buyer_labels(sessions), lo, hi)
 
 
 def first_visit_rich_set_job(spark: SparkSession, data_dir: str, lo: str = "20160801",
                              hi: str = "20170430", separator: str = "-") -> DataFrame:
+    """Labelled first visits with the richer model's features (default August 2016 to April 2017)."""
     sessions = read_sessions(spark, data_dir)
     return first_visit_rich_set(sessions, return_buyer_labels(sessions), lo, hi, separator)
 

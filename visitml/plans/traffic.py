@@ -261,86 +261,107 @@ def frequent_pages(sessions: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def daily_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sessions, visitors, page views, bounces, transactions and revenue."""
     return daily_traffic(read_sessions(spark, data_dir))
 
 
 def channel_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of sessions that buy, per marketing channel."""
     return channel_conversion(read_sessions(spark, data_dir))
 
 
 def country_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty countries with the most revenue."""
     return country_revenue(read_sessions(spark, data_dir))
 
 
 def source_medium_bounce_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounce rate of every traffic source and medium pair."""
     return source_medium_bounces(read_sessions(spark, data_dir))
 
 
 def device_monthly_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device category's share of a month's sessions."""
     return device_mix(read_sessions(spark, data_dir))
 
 
 def new_vs_returning_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and buying sessions of new and returning visits per month."""
     return new_vs_returning(read_sessions(spark, data_dir))
 
 
 def ecommerce_funnel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and hits that reached each shopping step."""
     return funnel_reach(read_sessions(spark, data_dir))
 
 
 def funnel_reach_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel, sessions reaching product view, cart, checkout and purchase."""
     return funnel_by_channel(read_sessions(spark, data_dir))
 
 
 def top_pages_by_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most viewed page paths, with unique page views."""
     return top_pages(read_sessions(spark, data_dir))
 
 
 def landing_page_bounce_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and bounce rate per landing page."""
     return landing_pages(read_sessions(spark, data_dir))
 
 
 def exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each page was the last page of a session."""
     return exits(read_sessions(spark, data_dir))
 
 
 def product_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty products with the most purchase revenue."""
     return product_revenue(read_sessions(spark, data_dir))
 
 
 def product_view_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detail views, purchases and their ratio for every product."""
     return product_conversion(read_sessions(spark, data_dir))
 
 
 def visitor_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per visitor: sessions, first and last date, buying sessions, revenue and first channel."""
     return visitor_lifetimes(read_sessions(spark, data_dir))
 
 
 def top_visitors_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten visitors with the most revenue."""
     return top_visitors(read_sessions(spark, data_dir))
 
 
 def return_buyer_rate_by_first_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of first-time visitors who later buy on a return visit, by first channel."""
     return return_rate_by_first_channel(read_sessions(spark, data_dir))
 
 
 def days_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of days from a visitor's first visit to the first later return purchase."""
     return first_purchase_delay(read_sessions(spark, data_dir))
 
 
 def hot_visitor_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors holding more than one per cent of all sessions."""
     return hot_visitors(read_sessions(spark, data_dir))
 
 
 def approx_time_on_site_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of time on site per channel."""
     return time_on_site_quantiles(read_sessions(spark, data_dir))
 
 
 def approx_distinct_visitors_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct visitors per month."""
     return distinct_visitors_monthly(read_sessions(spark, data_dir))
 
 
 def approx_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page paths holding at least one per cent of all page views, with their counts."""
     return frequent_pages(read_sessions(spark, data_dir))
 
 

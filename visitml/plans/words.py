@@ -78,30 +78,37 @@ def approx_distinct_per_year(words: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def word_fragment_frequency(spark: SparkSession, data_dir: str, fragment: str = "raisin") -> DataFrame:
+    """Total count of every distinct word containing a fragment (default "raisin"), case-sensitive."""
     return fragment_frequency(read_words(spark, data_dir), fragment)
 
 
 def word_exact_lookup(spark: SparkSession, data_dir: str, word: str = "huzzah") -> DataFrame:
+    """Every stored row whose word equals a word exactly (default "huzzah"); repeats stay."""
     return exact_lookup(read_words(spark, data_dir), word)
 
 
 def word_totals_case_folded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals and corpus spread per word ignoring case, surrounding blanks and Unicode form."""
     return case_folded_totals(read_words(spark, data_dir))
 
 
 def corpus_vocabulary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per corpus: its year, distinct exact words and total occurrences."""
     return corpus_summary(read_words(spark, data_dir))
 
 
 def top_words_per_corpus(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten most frequent words of every corpus, ranked, ties by word."""
     return top_words(read_words(spark, data_dir), k)
 
 
 def words_in_one_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that occur in exactly one corpus, with that corpus and their total."""
     return single_corpus_words(read_words(spark, data_dir))
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct words per corpus year (HyperLogLog++, within a few per cent)."""
     return approx_distinct_per_year(read_words(spark, data_dir))
 
 
