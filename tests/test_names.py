@@ -105,3 +105,18 @@ def test_member_listing_matches_zipfile(spark, request, folder):
             expected += [(row["path"], i.filename, i.file_size) for i in z.infolist() if not i.is_dir()]
     got = [tuple(r) for r in N.archive_member_listing(spark, data_dir).collect()]
     assert sorted(got) == sorted(expected)
+
+
+def test_reports_read_the_loaded_table_only_for_the_same_files(spark, sf001, tmp_path):
+    from visitml.sources.tables import read_archives
+
+    archives = read_archives(spark, sf001)
+    N.load_names(archives, dataset="names_reuse")
+    reused = N.names_of(archives, dataset="names_reuse")
+    assert all("names_reuse.db" in f for f in reused.inputFiles())
+    assert sorted(tuple(r) for r in reused.collect()) == sorted(tuple(r) for r in N.valid_names(N.parsed_lines(archives)).collect())
+    copy = tmp_path / "copy"
+    copy.mkdir()
+    archives.limit(1).write.parquet(str(copy / "name_archives.parquet"))
+    other = read_archives(spark, str(copy))
+    assert not any("names_reuse.db" in f for f in N.names_of(other, dataset="names_reuse").inputFiles())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from visitml.functions.columns import safe_ratio
 from visitml.operators.ranking import bottom_k, top_k, top_k_per_group
 from visitml.sources.archives import YEARLY_MEMBER, archive_members, delimited_fields, member_lines
-from visitml.sources.catalog import create_dataset, drop_dataset, publish_table
+from visitml.sources.catalog import create_dataset, drop_dataset, input_signature, open_table, publish_table
 from visitml.sources.tables import read_archives
 
 DATASET = "registry_names"
@@ -54,18 +54,38 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def load_names(archives: DataFrame, dataset: str = DATASET, table: str = "names") -> tuple[DataFrame, DataFrame]:
     """Load every yearly member into ``dataset.table``, replacing an earlier
     load, and set malformed lines aside in ``<table>_rejects``. A malformed
-    line never stops the load. Returns both written tables."""
+    line never stops the load. Returns both written tables.
+
+    A one-row ``<table>_source`` table, written last, records the fingerprint
+    of the archive files loaded, so reports can tell whether the table is
+    current for the archives they are asked about."""
     spark = archives.sparkSession
     create_dataset(spark, dataset, DESCRIPTION)
+    signature = input_signature(archives)
     parsed = parsed_lines(archives).persist()
     try:
         names = publish_table(valid_names(parsed), dataset, table)
         rejects = publish_table(rejected_lines(parsed), dataset, f"{table}_rejects")
     finally:
         parsed.unpersist()
+    publish_table(spark.createDataFrame([(signature,)], "inputs string"), dataset, f"{table}_source")
     return names, rejects
 
 
+def names_of(archives: DataFrame, dataset: str = DATASET, table: str = "names") -> DataFrame:
+    """The valid name lines of ``archives``: the loaded table when it was
+    loaded from exactly these files, otherwise parsed from the archives."""
+    spark = archives.sparkSession
+    source = open_table(spark, dataset, f"{table}_source")
+    if source is not None:
+        loaded = source.first()
+        if loaded is not None and loaded["inputs"] == input_signature(archives):
+            current = open_table(spark, dataset, table)
+            if current is not None:
+                return current.select(*NAMES_COLUMNS)
+    return valid_names(parsed_lines(archives))
+
+
 def load_names_strict(archives: DataFrame, member: str = "yob2010.txt", dataset: str = DATASET,
                       table: str = "names2010") -> DataFrame:
     """Load one member name of all archives as (name, gender, count), failing
@@ -134,7 +154,7 @@ def popularity_trend(names: DataFrame) -> DataFrame:
 
 
 def _names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_names(parsed_lines(read_archives(spark, data_dir)))
+    return names_of(read_archives(spark, data_dir))
 
 
 def archive_member_listing(spark: SparkSession, data_dir: str) -> DataFrame:
