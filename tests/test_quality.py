@@ -98,3 +98,13 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     sessions = read_sessions(spark, odd)
     for job in (T.daily_traffic, T.visitor_lifetimes, T.top_pages, Q.midnight_splits, T.first_purchase_delay):
         assert normalized(job(sessions).collect()) == normalized(job(sessions.repartition(13)).collect()), job.__name__
+
+
+def test_command_line_runs_a_job(spark, odd, tmp_path, capsys):
+    from visitml.__main__ import main, resolve
+    from visitml.plans import traffic as T
+
+    assert resolve("plans.traffic:hot_visitor_detection") is T.hot_visitor_detection
+    out = tmp_path / "hot"
+    main(["plans.traffic:hot_visitor_detection", odd, "--out", str(out)])
+    assert spark.read.parquet(str(out)).count() == T.hot_visitor_detection(spark, odd).count()
