@@ -108,3 +108,19 @@ def test_command_line_runs_a_job(spark, odd, tmp_path, capsys):
     out = tmp_path / "hot"
     main(["plans.traffic:hot_visitor_detection", odd, "--out", str(out)])
     assert spark.read.parquet(str(out)).count() == T.hot_visitor_detection(spark, odd).count()
+
+
+def test_shard_tables_by_name_prefix(spark, odd, tmp_path):
+    from visitml.sources.tables import read_sessions, read_shard_tables
+
+    sessions = read_sessions(spark, odd)
+    root = tmp_path / "export"
+    for suffix in ("20170101", "20170102", "20170103"):
+        part = sessions.where(sessions.table_suffix == suffix).drop("table_suffix")
+        part.write.parquet(str(root / f"ga_sessions_{suffix}"))
+    got = read_shard_tables(spark, str(root), "ga_sessions_", "20170102", "20170103")
+    counts = {r["table_suffix"]: r["count"] for r in got.groupBy("table_suffix").count().collect()}
+    expected = {r["table_suffix"]: r["count"] for r in
+                sessions.where("table_suffix BETWEEN '20170102' AND '20170103'").groupBy("table_suffix").count().collect()}
+    assert counts == expected
+    assert not any("20170101" in f for f in got.inputFiles())

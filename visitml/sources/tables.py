@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from visitml.sources.catalog import list_dir
+
 SESSIONS = "web_sessions"
 WORDS = "word_counts"
 NAME_ARCHIVES = "name_archives"
@@ -58,3 +62,26 @@ def read_shard_directory(spark: SparkSession, path: str, schema: T.StructType,
     if column not in schema.fieldNames():
         schema = T.StructType(list(schema.fields) + [T.StructField(column, T.StringType())])
     return spark.read.schema(schema).option("basePath", path).parquet(path)
+
+
+def read_shard_tables(spark: SparkSession, root: str, prefix: str, lo: str, hi: str,
+                      schema: T.StructType | None = None, column: str = "table_suffix") -> DataFrame:
+    """Read the daily shard tables ``<root>/<prefix>yyyyMMdd`` whose suffix is in
+    ``[lo, hi]`` as one table, with the suffix as a text column.
+
+    Shards are chosen from the folder listing alone, so shards outside the
+    range are never opened; each row's suffix comes from the path of the file
+    it was read from.
+    """
+    pattern = re.compile("^" + re.escape(prefix) + "([0-9]{8})$")
+    root = root.rstrip("/")
+    chosen = [name for name in list_dir(spark, root)
+              if (m := pattern.match(name)) and lo <= m.group(1) <= hi]
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    if not chosen:
+        if schema is None:
+            raise ValueError(f"no shard of {root}/{prefix}* lies in [{lo}, {hi}] and no schema was given")
+        return spark.createDataFrame([], T.StructType(list(schema.fields) + [T.StructField(column, T.StringType())]))
+    df = reader.parquet(*[f"{root}/{name}" for name in chosen])
+    suffix = F.regexp_extract(F.col("_metadata.file_path"), "/" + re.escape(prefix) + "([0-9]{8})/", 1)
+    return df.withColumn(column, suffix)
