@@ -65,7 +65,9 @@ def archive_members(archives: DataFrame) -> DataFrame:
 
 
 def _units_of(member_pattern: str):
-    """One row per matching member: (archive, member, content of the archive)."""
+    """One row per matching member: (archive, member, content of the archive).
+    Each unit is its own output batch, so a batch never holds more than one
+    copy of an archive's bytes."""
     pattern = re.compile(member_pattern)
 
     def units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -77,8 +79,8 @@ def _units_of(member_pattern: str):
                                  if not i.is_dir() and pattern.match(i.filename.rsplit("/", 1)[-1])]
                 except (zipfile.BadZipFile, OSError, ValueError, EOFError):
                     continue
-                if names:
-                    yield pd.DataFrame({"archive": path, "member": names, "content": [content] * len(names)})
+                for name in names:
+                    yield pd.DataFrame({"archive": [path], "member": [name], "content": [content]})
 
     return units
 
