@@ -120,3 +120,14 @@ def test_reports_read_the_loaded_table_only_for_the_same_files(spark, sf001, tmp
     archives.limit(1).write.parquet(str(copy / "name_archives.parquet"))
     other = read_archives(spark, str(copy))
     assert not any("names_reuse.db" in f for f in N.names_of(other, dataset="names_reuse").inputFiles())
+
+
+def test_a_dropped_dataset_does_not_come_back(spark):
+    from visitml.sources.catalog import drop_dataset, publish_table
+
+    publish_table(spark.range(3), "drop_me", "t")
+    drop_dataset(spark, "drop_me")
+    assert open_table(spark, "drop_me", "t") is None
+    publish_table(spark.range(5), "drop_me", "t")
+    spark.sql("DROP TABLE drop_me.t")
+    assert open_table(spark, "drop_me", "t").count() == 5

@@ -101,12 +101,20 @@ def create_dataset(spark: SparkSession, name: str, description: str | None = Non
 
 
 def drop_dataset(spark: SparkSession, name: str) -> None:
-    """Drop a dataset with all of its tables from the catalog.
+    """Drop a dataset with all of its tables.
 
-    Table files stay in their version folders; they are reachable only through
-    ``open_table`` and can be removed by whoever owns the shared folder.
+    The tables leave the catalog, and a drop marker in the dataset's folder
+    makes ``open_table`` ignore every version written before it, so no table
+    of the dropped dataset comes back. The version folders themselves stay for
+    whoever owns the shared folder to remove.
     """
-    spark.sql(f"DROP DATABASE IF EXISTS {_check_name(name)} CASCADE")
+    location = dataset_location(spark, _check_name(name))
+    spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
+    hpath, fs = _hadoop_path(spark, f"{location}/{DROP_MARKER}{_new_version()}")
+    fs.create(hpath, False).close()
+
+
+DROP_MARKER = "_dropped_"
 
 
 def _new_version() -> str:
@@ -145,13 +153,17 @@ def open_table(spark: SparkSession, dataset: str, table: str) -> DataFrame | Non
     """The current version of a dataset table, or None when none was written.
 
     A fresh catalog does not know tables written by earlier sessions; then the
-    newest version folder that holds a completed write is registered again.
+    newest version folder that holds a completed write, and was written after
+    the dataset was last dropped, is registered again.
     """
     full = f"{_check_name(dataset)}.{_check_name(table)}"
     if spark.catalog.databaseExists(dataset) and spark.catalog.tableExists(full):
         return spark.table(full)
-    base = f"{dataset_location(spark, dataset)}/{table}"
-    versions = [v for v in list_dir(spark, base) if v.startswith("v")]
+    location = dataset_location(spark, dataset)
+    base = f"{location}/{table}"
+    drops = [m[len(DROP_MARKER):] for m in list_dir(spark, location) if m.startswith(DROP_MARKER)]
+    dropped_at = max(drops) if drops else ""
+    versions = [v for v in list_dir(spark, base) if v.startswith("v") and v > dropped_at]
     for version in reversed(versions):
         if path_exists(spark, f"{base}/{version}/_SUCCESS"):
             create_dataset(spark, dataset)
