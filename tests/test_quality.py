@@ -124,3 +124,17 @@ def test_shard_tables_by_name_prefix(spark, odd, tmp_path):
                 sessions.where("table_suffix BETWEEN '20170102' AND '20170103'").groupBy("table_suffix").count().collect()}
     assert counts == expected
     assert not any("20170101" in f for f in got.inputFiles())
+
+
+def test_a_failed_write_keeps_the_earlier_table(spark):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from visitml.sources.catalog import open_table, publish_table
+
+    publish_table(spark.range(4), "publish_law", "t")
+    failing = spark.range(10).select(
+        F.when(F.col("id") == 7, F.raise_error(F.lit("made-up failure for the test"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="made-up failure"):
+        publish_table(failing, "publish_law", "t")
+    assert sorted(r["id"] for r in open_table(spark, "publish_law", "t").collect()) == [0, 1, 2, 3]
