@@ -113,13 +113,13 @@ def test_reports_read_the_loaded_table_only_for_the_same_files(spark, sf001, tmp
     archives = read_archives(spark, sf001)
     N.load_names(archives, dataset="names_reuse")
     reused = N.names_of(archives, dataset="names_reuse")
-    assert all("names_reuse.db" in f for f in reused.inputFiles())
+    assert all("/datasets/names_reuse/" in f for f in reused.inputFiles())
     assert sorted(tuple(r) for r in reused.collect()) == sorted(tuple(r) for r in N.valid_names(N.parsed_lines(archives)).collect())
     copy = tmp_path / "copy"
     copy.mkdir()
     archives.limit(1).write.parquet(str(copy / "name_archives.parquet"))
     other = read_archives(spark, str(copy))
-    assert not any("names_reuse.db" in f for f in N.names_of(other, dataset="names_reuse").inputFiles())
+    assert not any("/datasets/names_reuse/" in f for f in N.names_of(other, dataset="names_reuse").inputFiles())
 
 
 def test_a_dropped_dataset_does_not_come_back(spark):
@@ -131,3 +131,15 @@ def test_a_dropped_dataset_does_not_come_back(spark):
     publish_table(spark.range(5), "drop_me", "t")
     spark.sql("DROP TABLE drop_me.t")
     assert open_table(spark, "drop_me", "t").count() == 5
+
+
+def test_dropping_a_dataset_deletes_no_table_files(spark):
+    import os
+
+    from visitml.sources.catalog import dataset_location, drop_dataset, publish_table
+
+    publish_table(spark.range(3), "drop_keeps_files", "t")
+    folder = dataset_location(spark, "drop_keeps_files").replace("file:", "")
+    before = sorted(os.listdir(f"{folder}/t"))
+    drop_dataset(spark, "drop_keeps_files")
+    assert sorted(os.listdir(f"{folder}/t")) == before

@@ -1,7 +1,8 @@
 """Datasets: named catalog databases whose tables live in the shared folder.
 
 A dataset is a Spark database with an optional description. Its tables are
-external Parquet tables written by ``publish_table``: every write goes to a
+external Parquet tables under ``<shared folder>/datasets/<name>``, written by
+``publish_table``: every write goes to a
 new version folder, and the catalog entry moves to it only after the write
 has succeeded, so a failed job leaves the earlier table readable. Version
 folders are named so that their text order is their write order, which lets
@@ -72,15 +73,16 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 
 def dataset_location(spark: SparkSession, name: str) -> str:
-    """Where a dataset keeps its tables: its database location when the catalog
-    knows it, otherwise its folder under the shared folder."""
-    _check_name(name)
-    if spark.catalog.databaseExists(name):
-        rows = spark.sql(f"DESCRIBE DATABASE {name}").collect()
-        for row in rows:
-            if row[0] == "Location":
-                return str(row[1]).rstrip("/")
-    return f"{shared_dir(spark)}/datasets/{name}.db"
+    """The folder holding a dataset's tables, under the shared folder.
+
+    It is kept apart from the catalog's own database folder, which holds no
+    table data, so dropping the database never deletes table files.
+    """
+    return f"{shared_dir(spark)}/datasets/{_check_name(name)}"
+
+
+def _catalog_location(spark: SparkSession, name: str) -> str:
+    return f"{shared_dir(spark)}/catalog/{name}.db"
 
 
 def create_dataset(spark: SparkSession, name: str, description: str | None = None,
@@ -91,13 +93,12 @@ def create_dataset(spark: SparkSession, name: str, description: str | None = Non
     exists = spark.catalog.databaseExists(name)
     if exists and not if_not_exists:
         raise ValueError(f"dataset {name} already exists")
-    location = dataset_location(spark, name)
     if not exists:
         comment = ""
         if description is not None:
             comment = " COMMENT '" + description.replace("\\", "\\\\").replace("'", "\\'") + "'"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{comment} LOCATION '{location}'")
-    return location
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{comment} LOCATION '{_catalog_location(spark, name)}'")
+    return dataset_location(spark, name)
 
 
 def drop_dataset(spark: SparkSession, name: str) -> None:
@@ -105,8 +106,9 @@ def drop_dataset(spark: SparkSession, name: str) -> None:
 
     The tables leave the catalog, and a drop marker in the dataset's folder
     makes ``open_table`` ignore every version written before it, so no table
-    of the dropped dataset comes back. The version folders themselves stay for
-    whoever owns the shared folder to remove.
+    of the dropped dataset comes back. The catalog removes only its own empty
+    database folder; the version folders stay for whoever owns the shared
+    folder to remove.
     """
     location = dataset_location(spark, _check_name(name))
     spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
