@@ -10,6 +10,7 @@ and NULL, and every metric whose denominator is 0 is NULL.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,11 +64,28 @@ def evaluation_values(scored: DataFrame, label: str, probability: str, predicted
 
 def evaluate(spark: SparkSession, scored: DataFrame, label: str, probability: str,
              predicted: str) -> DataFrame:
-    """One row: precision, recall, accuracy, f1_score, log_loss, roc_auc."""
-    v = evaluation_values(scored, label, probability, predicted)
+    """One row: precision, recall, accuracy, f1_score, log_loss, roc_auc.
+
+    The metrics take several passes (counts, class check, the AUC sort), so
+    only the three columns they read are cached, once, instead of scanning
+    and scoring the input again for each pass."""
+    narrow = scored.select(label, probability, predicted).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        v = evaluation_values(narrow, label, probability, predicted)
+    finally:
+        narrow.unpersist()
     return spark.createDataFrame([tuple(v[f.name] for f in METRICS_SCHEMA.fields)], METRICS_SCHEMA)
 
 
+def cached_auc(scored: DataFrame, label: str, score: str) -> float | None:
+    """``exact_auc`` over the two columns it reads, cached for its passes."""
+    narrow = scored.select(label, score).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return exact_auc(narrow, label, score)
+    finally:
+        narrow.unpersist()
+
+
 def graded(spark: SparkSession, auc: float | None) -> DataFrame:
     """One row: roc_auc and its grade (strict bounds; NULL grades as poor)."""
     return spark.createDataFrame([(auc, grade_value(auc))], "roc_auc double, model_quality string")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitml.operators.metrics import exact_auc, graded, score_deciles
+from visitml.operators.metrics import cached_auc, graded, score_deciles
 from visitml.operators.model import LogisticModel, load_model, predict, store_model
 from visitml.operators.ranking import sort_all
 from visitml.operators.training import fit_converged, fit_fixed_step
@@ -92,7 +92,7 @@ def rich_fixed_step_model(spark: SparkSession, data_dir: str, p: Periods = Perio
 
 def grade_model(spark: SparkSession, model: LogisticModel, rows: DataFrame) -> DataFrame:
     scored = predict(model, rows)
-    return graded(spark, exact_auc(scored, LABEL, f"predicted_{LABEL}_probability"))
+    return graded(spark, cached_auc(scored, LABEL, f"predicted_{LABEL}_probability"))
 
 
 def return_basic_model_grade(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
