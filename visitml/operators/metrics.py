@@ -99,16 +99,24 @@ def score_deciles(scored: DataFrame, label: str = "label",
     The nine cut points are approximate quantiles computed in one distributed
     aggregation; each row then finds its decile by comparing with them, so no
     window orders the whole table in one partition. Rows tied on a cut point
-    share the lower decile, so deciles can hold unequal numbers of rows.
+    share the lower decile, so deciles can hold unequal numbers of rows. The
+    two passes share a cache of the two columns they read; the result is at
+    most ten rows.
     """
-    cuts = scored.agg(F.percentile_approx(probability, [i / 10 for i in range(1, 10)], accuracy)).first()[0]
-    if cuts is None:
-        return scored.sparkSession.createDataFrame(
-            [], "decile int, sessions bigint, mean_probability double, purchase_rate double")
-    p = F.col(probability)
-    decile = F.lit(1)
-    for c in cuts:
-        decile = decile + F.when(p > F.lit(float(c)), 1).otherwise(0)
-    return (scored.groupBy(decile.cast("int").alias("decile"))
-                  .agg(F.count(F.lit(1)).alias("sessions"), F.avg(p).alias("mean_probability"),
-                       F.avg(F.col(label).cast("double")).alias("purchase_rate")))
+    narrow = scored.select(label, probability).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cuts = narrow.agg(F.percentile_approx(probability, [i / 10 for i in range(1, 10)], accuracy)).first()[0]
+        if cuts is None:
+            return scored.sparkSession.createDataFrame(
+                [], "decile int, sessions bigint, mean_probability double, purchase_rate double")
+        p = F.col(probability)
+        decile = F.lit(1)
+        for c in cuts:
+            decile = decile + F.when(p > F.lit(float(c)), 1).otherwise(0)
+        rows = (narrow.groupBy(decile.cast("int").alias("decile"))
+                      .agg(F.count(F.lit(1)).alias("sessions"), F.avg(p).alias("mean_probability"),
+                           F.avg(F.col(label).cast("double")).alias("purchase_rate"))).collect()
+    finally:
+        narrow.unpersist()
+    return scored.sparkSession.createDataFrame(
+        rows, "decile int, sessions bigint, mean_probability double, purchase_rate double")

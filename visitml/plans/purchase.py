@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitml.operators.encoding import encoding_table, learn_encoding
-from visitml.operators.metrics import evaluate, score_deciles
+from visitml.operators.metrics import METRICS_SCHEMA, evaluate, evaluation_values, score_deciles
 from visitml.operators.model import LogisticModel, load_model, predict, store_model, weights_view
 from visitml.operators.ranking import top_k
 from visitml.operators.training import fit_fixed_step
@@ -124,23 +125,26 @@ def predicted_purchases_by_visitor(spark: SparkSession, data_dir: str) -> DataFr
 
 def session_purchase_lab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run as one report: the evaluation metrics, then the top
-    countries and visitors, as (section, name, value) rows."""
+    countries and visitors, as (section, name, value) rows.
+
+    The scored July rows are cached once in the five columns the report reads;
+    the metrics and both rankings come from that cache, and the report itself
+    is the two dozen rows they produce."""
     s = PurchaseSettings()
     create_dataset(spark, DATASET, DESCRIPTION)
     model = purchase_model(spark, data_dir, s)
     sessions = read_sessions(spark, data_dir)
     scored = score_purchases(model, sessions, s.test_lo, s.test_hi, s.threshold, passthrough=["fullVisitorId"])
-    metrics = evaluate(spark, scored, "label", "predicted_label_probability", "predicted_label")
-    metric_rows = metrics.select(F.inline(F.array(*[
-        F.struct(F.lit("evaluation").alias("section"), F.lit(c).alias("name"), F.col(c).alias("value"))
-        for c in metrics.columns])))
-    by_country = purchases_by(scored, "country").select(
-        F.lit("country").alias("section"), F.col("country").alias("name"),
-        F.col("total_predicted_purchases").cast("double").alias("value"))
-    by_visitor = purchases_by(scored, "fullVisitorId").select(
-        F.lit("visitor").alias("section"), F.col("fullVisitorId").alias("name"),
-        F.col("total_predicted_purchases").cast("double").alias("value"))
-    return metric_rows.unionByName(by_country).unionByName(by_visitor)
+    narrow = scored.select("label", "predicted_label_probability", "predicted_label", "country",
+                           "fullVisitorId").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        metrics = evaluation_values(narrow, "label", "predicted_label_probability", "predicted_label")
+        rows = [("evaluation", name, metrics[name]) for name in METRICS_SCHEMA.fieldNames()]
+        for section, key in (("country", "country"), ("visitor", "fullVisitorId")):
+            rows += [(section, r[key], float(r["total_predicted_purchases"])) for r in purchases_by(narrow, key).collect()]
+    finally:
+        narrow.unpersist()
+    return spark.createDataFrame(rows, "section string, name string, value double")
 
 
 def purchase_score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
