@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from visitml.functions.columns import safe_ratio
 from visitml.operators.ranking import bottom_k, top_k, top_k_per_group
 from visitml.sources.archives import YEARLY_MEMBER, archive_members, delimited_fields, member_lines
-from visitml.sources.catalog import create_dataset, drop_dataset, input_signature, open_table, publish_table
+from visitml.sources.catalog import (create_dataset, current_for_inputs, drop_dataset, input_signature, publish_for_inputs,
+                                     publish_table)
 from visitml.sources.tables import read_archives
 
 DATASET = "registry_names"
@@ -64,25 +65,19 @@ def load_names(archives: DataFrame, dataset: str = DATASET, table: str = "names"
     signature = input_signature(archives)
     parsed = parsed_lines(archives).persist()
     try:
-        names = publish_table(valid_names(parsed), dataset, table)
         rejects = publish_table(rejected_lines(parsed), dataset, f"{table}_rejects")
+        names = publish_for_inputs(valid_names(parsed), dataset, table, signature)
     finally:
         parsed.unpersist()
-    publish_table(spark.createDataFrame([(signature,)], "inputs string"), dataset, f"{table}_source")
     return names, rejects
 
 
 def names_of(archives: DataFrame, dataset: str = DATASET, table: str = "names") -> DataFrame:
     """The valid name lines of ``archives``: the loaded table when it was
     loaded from exactly these files, otherwise parsed from the archives."""
-    spark = archives.sparkSession
-    source = open_table(spark, dataset, f"{table}_source")
-    if source is not None:
-        loaded = source.first()
-        if loaded is not None and loaded["inputs"] == input_signature(archives):
-            current = open_table(spark, dataset, table)
-            if current is not None:
-                return current.select(*NAMES_COLUMNS)
+    current = current_for_inputs(archives.sparkSession, dataset, table, input_signature(archives))
+    if current is not None:
+        return current.select(*NAMES_COLUMNS)
     return valid_names(parsed_lines(archives))
 
 

@@ -20,7 +20,8 @@ from visitml.operators.ranking import sort_all
 from visitml.operators.training import fit_converged, fit_fixed_step
 from visitml.plans.sessions import (BASIC_FEATURES, LABEL, RICH_CATEGORIES, RICH_COLUMNS, RICH_NUMERIC,
                                     first_visit_basic_set, first_visit_rich_set, return_buyer_labels)
-from visitml.sources.catalog import create_dataset, input_signature, publish_table, source_tag
+from visitml.sources.catalog import (create_dataset, current_for_inputs, input_signature, publish_for_inputs,
+                                     source_tag)
 from visitml.sources.tables import read_sessions
 
 DATASET = "ecommerce"
@@ -145,10 +146,13 @@ def return_buyer_lab(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The labels read the whole table; they are computed once, written to the
     dataset and read back by every step, instead of once per training and
-    evaluation set."""
+    evaluation set, and a later run on unchanged input reuses them."""
     create_dataset(spark, DATASET, DESCRIPTION)
-    labels = publish_table(return_buyer_labels(read_sessions(spark, data_dir)), DATASET,
-                           source_tag(data_dir, "return_buyer_labels"))
+    sessions = read_sessions(spark, data_dir)
+    name, signature = source_tag(data_dir, "return_buyer_labels"), input_signature(sessions)
+    labels = current_for_inputs(spark, DATASET, name, signature)
+    if labels is None:
+        labels = publish_for_inputs(return_buyer_labels(sessions), DATASET, name, signature)
     basic = return_basic_model_grade(spark, data_dir, labels).select(F.lit(BASIC_MODEL).alias("model"), "*")
     rich = return_rich_model_grade(spark, data_dir, labels).select(F.lit(RICH_MODEL).alias("model"), "*")
     scored = return_buyer_scoring(spark, data_dir, labels)

@@ -172,3 +172,24 @@ def open_table(spark: SparkSession, dataset: str, table: str) -> DataFrame | Non
             spark.catalog.createTable(full, path=f"{base}/{version}", source="parquet")
             return spark.table(full)
     return None
+
+
+def publish_for_inputs(df: DataFrame, dataset: str, table: str, signature: str) -> DataFrame:
+    """Publish ``df`` as ``dataset.table`` and then record ``signature`` (see
+    ``input_signature``) in the one-row table ``<table>_source``. The record is
+    written last, so it never vouches for a table that was not written."""
+    written = publish_table(df, dataset, table)
+    publish_table(df.sparkSession.createDataFrame([(signature,)], "inputs string"), dataset, f"{table}_source")
+    return written
+
+
+def current_for_inputs(spark: SparkSession, dataset: str, table: str, signature: str) -> DataFrame | None:
+    """``dataset.table`` when it was published from inputs with ``signature``,
+    otherwise None."""
+    source = open_table(spark, dataset, f"{table}_source")
+    if source is None:
+        return None
+    recorded = source.first()
+    if recorded is None or recorded["inputs"] != signature:
+        return None
+    return open_table(spark, dataset, table)
