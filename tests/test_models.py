@@ -32,6 +32,10 @@ def test_metrics_and_grades(spark):
         assert v[k] == pytest.approx(e, abs=1e-6), k
     assert [grade_value(a) for a in (0.91, 0.9, 0.8, 0.7, 0.6, None)] == [
         "good", "fair", "decent", "not great", "poor", "poor"]
+    from visitml.operators.metrics import graded
+
+    assert [graded(spark, a).first()["model_quality"] for a in (0.91, 0.9, 0.8, 0.7, 0.6, None)] == [
+        "good", "fair", "decent", "not great", "poor", "poor"]
 
 
 def test_single_class_auc_is_null(spark):

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from visitml.functions.columns import grade_value
+from visitml.functions.columns import grade
 
 METRICS_SCHEMA = T.StructType([T.StructField(n, T.DoubleType()) for n in
                                ["precision", "recall", "accuracy", "f1_score", "log_loss", "roc_auc"]])
@@ -87,8 +87,10 @@ def cached_auc(scored: DataFrame, label: str, score: str) -> float | None:
 
 
 def graded(spark: SparkSession, auc: float | None) -> DataFrame:
-    """One row: roc_auc and its grade (strict bounds; NULL grades as poor)."""
-    return spark.createDataFrame([(auc, grade_value(auc))], "roc_auc double, model_quality string")
+    """One row: roc_auc and its grade, a first-match CASE over strict lower
+    bounds in which NULL matches nothing and grades as 'poor'."""
+    row = spark.createDataFrame([(auc,)], "roc_auc double")
+    return row.select("roc_auc", grade(F.col("roc_auc")).alias("model_quality"))
 
 
 def score_deciles(scored: DataFrame, label: str = "label",
