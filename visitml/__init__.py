@@ -10,6 +10,9 @@ Subpackages:
   model storage, scoring and evaluation.
 - ``plans``: the end-to-end jobs over the session, word and names tables.
 - ``streaming``: the Structured Streaming jobs over daily session shards.
+
+Every job is a function ``(spark, data_folder) -> DataFrame``; run one from a
+shell with ``python -m visitml <module>:<function> <data_folder>``.
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
