@@ -26,6 +26,8 @@ SEPARATOR_ID = 0
 #: Pieces packed together by one task. A group's last sequences are the only ones
 #: that another group could have filled, so the loss is below one in a thousand.
 GROUP_PIECES = 8192
+#: The emptiest sequences that each sequence is filled from in one round.
+DONORS = 24
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED_SCHEMA = PIECE_SCHEMA + ", sequence_id long, offset long"
@@ -118,21 +120,19 @@ class Bins:
         return True
 
     def search(self) -> None:
-        """Drain the emptiest sequence into the others until none can be emptied."""
-        while True:
-            order = sorted((b for b, m in enumerate(self.members) if m), key=lambda b: -self.free[b])
-            if len(order) < 2 or sum(self.free[b] for b in order) < self.capacity:
-                return
-            donor, before = order[0], [(b, list(self.members[b]), self.free[b]) for b in order]
-            for target in reversed(order[1:]):  # the fullest first
-                while self.members[donor] and self.free[target] <= self.free[donor] and self.fill(target, donor):
-                    pass
-                if not self.members[donor]:
-                    break
-            if self.members[donor]:
-                for b, members, free in before:
-                    self.members[b], self.free[b] = members, free
-                return
+        """Fill the fullest sequences from the emptiest until no exchange helps.
+
+        Every exchange raises the sum of squared fills, so the search ends. It
+        also ends when no packing could have fewer sequences.
+        """
+        changed = True
+        while changed and sum(f for f, m in zip(self.free, self.members) if m) >= self.capacity:
+            changed = False
+            order = sorted((b for b, m in enumerate(self.members) if m and self.free[b]), key=lambda b: -self.free[b])
+            for target in reversed(order):
+                for donor in order[:DONORS]:
+                    while donor != target and self.members[donor] and self.free[target] <= self.free[donor] and self.fill(target, donor):
+                        changed = True
 
 
 def pack_group(pieces: pd.DataFrame, capacity: int = SEQUENCE_TOKENS) -> pd.DataFrame:
