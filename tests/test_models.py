@@ -262,3 +262,22 @@ def test_return_buyer_scores_match_newton(spark, sf001):
     for r in got:
         key = tuple(r[c] for c in S.RICH_COLUMNS)
         assert r["predicted_will_buy_on_return_visit_probability"] == pytest.approx(expected[key], abs=1e-3)
+
+
+def test_purchase_rankings_of_a_model_that_predicts_buyers(spark):
+    from visitml.plans.purchase import purchases_by
+
+    scored = spark.createDataFrame([("b", 1), ("b", 1), ("a", 1), ("a", 0), ("c", 1), ("c", 1), ("d", 0)], "country string, predicted_label long")
+    assert [tuple(r) for r in purchases_by(scored, "country", 3).collect()] == [("b", 2), ("c", 2), ("a", 1)]
+
+
+def test_training_again_stores_a_new_model(spark, sf001):
+    from visitml.plans import purchase
+    from visitml.sources.catalog import open_table
+
+    purchase.session_purchase_model_train(spark, sf001)
+    first = open_table(spark, purchase.DATASET, purchase.MODEL).inputFiles()
+    purchase.session_purchase_evaluate(spark, sf001)
+    assert open_table(spark, purchase.DATASET, purchase.MODEL).inputFiles() == first
+    purchase.session_purchase_model_train(spark, sf001)
+    assert open_table(spark, purchase.DATASET, purchase.MODEL).inputFiles() != first

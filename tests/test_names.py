@@ -107,19 +107,10 @@ def test_member_listing_matches_zipfile(spark, request, folder):
     assert sorted(got) == sorted(expected)
 
 
-def test_reports_read_the_loaded_table_only_for_the_same_files(spark, sf001, tmp_path):
-    from visitml.sources.tables import read_archives
-
-    archives = read_archives(spark, sf001)
-    N.load_names(archives, dataset="names_reuse")
-    reused = N.names_of(archives, dataset="names_reuse")
-    assert all("/datasets/names_reuse/" in f for f in reused.inputFiles())
-    assert sorted(tuple(r) for r in reused.collect()) == sorted(tuple(r) for r in N.valid_names(N.parsed_lines(archives)).collect())
-    copy = tmp_path / "copy"
-    copy.mkdir()
-    archives.limit(1).write.parquet(str(copy / "name_archives.parquet"))
-    other = read_archives(spark, str(copy))
-    assert not any("/datasets/names_reuse/" in f for f in N.names_of(other, dataset="names_reuse").inputFiles())
+def test_reports_follow_the_archives_they_are_given(spark):
+    N.load_names(archives_df(spark, {"yob2010.txt": b"Ann,F,3\r\n"}), dataset="names_loaded")
+    later = archives_df(spark, {"yob2010.txt": b"Bea,F,4\r\n"})
+    assert [r["name"] for r in N.names_of(later).collect()] == ["Bea"]
 
 
 def test_a_dropped_dataset_does_not_come_back(spark):
@@ -133,13 +124,33 @@ def test_a_dropped_dataset_does_not_come_back(spark):
     assert open_table(spark, "drop_me", "t").count() == 5
 
 
-def test_dropping_a_dataset_deletes_no_table_files(spark):
+def test_dropping_a_dataset_deletes_its_tables_only(spark):
     import os
 
     from visitml.sources.catalog import dataset_location, drop_dataset, publish_table
 
-    publish_table(spark.range(3), "drop_keeps_files", "t")
-    folder = dataset_location(spark, "drop_keeps_files").replace("file:", "")
-    before = sorted(os.listdir(f"{folder}/t"))
-    drop_dataset(spark, "drop_keeps_files")
-    assert sorted(os.listdir(f"{folder}/t")) == before
+    publish_table(spark.range(3), "drop_with_files", "t")
+    publish_table(spark.range(3), "drop_not_this", "t")
+    folders = [dataset_location(spark, d).replace("file:", "") + "/t" for d in ("drop_with_files", "drop_not_this")]
+    drop_dataset(spark, "drop_with_files")
+    assert [len(os.listdir(f)) for f in folders] == [0, 1]
+
+
+def test_a_stray_carriage_return_is_no_part_of_a_count(spark):
+    from visitml.sources.archives import delimited_fields
+
+    lines = spark.createDataFrame([("Ann,F,12",), ("Ann,F,12\r",), ("Ann,F,+1",), ("Ann,F,",)], "line string")
+    assert [r["valid"] for r in delimited_fields(lines).collect()] == [True, False, False, False]
+
+
+def test_top_names_of_every_year(spark, sf001):
+    from collections import Counter, defaultdict
+
+    rows, totals = N.names_rank_by_year(spark, sf001).collect(), Counter()
+    for r in N.names_of(N.read_archives(spark, sf001)).collect():
+        totals[r["year"], r["gender"], r["name"]] += r["count"]
+    groups = defaultdict(list)
+    for (year, gender, name), count in totals.items():
+        groups[year, gender].append((-count, name))
+    expected = {(y, g, n, -c) for (y, g), found in groups.items() if g in ("F", "M") for c, n in sorted(found)[:5]}
+    assert {(r["year"], r["gender"], r["name"], r["total"] if "total" in r else r["count"]) for r in rows} == expected

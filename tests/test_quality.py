@@ -138,3 +138,15 @@ def test_a_failed_write_keeps_the_earlier_table(spark):
     with pytest.raises(Exception, match="made-up failure"):
         publish_table(failing, "publish_law", "t")
     assert sorted(r["id"] for r in open_table(spark, "publish_law", "t").collect()) == [0, 1, 2, 3]
+
+
+def test_rejects_of_earlier_shards_stay(spark, sf001):
+    from visitml.plans.quality import merge_shards_into_table
+    from visitml.sources.catalog import open_table
+    from visitml.sources.tables import read_sessions
+    from pyspark.sql import functions as F
+
+    rows = read_sessions(spark, sf001).limit(20).withColumn("fullVisitorId", F.lit(None).cast("string"))
+    for shard in ("20170101", "20170102", "20170102"):
+        merge_shards_into_table(rows.withColumn("table_suffix", F.lit(shard)), dataset="reject_history")
+    assert open_table(spark, "reject_history", "web_sessions_rejects").count() == 40

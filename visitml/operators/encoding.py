@@ -8,9 +8,7 @@
 
 The encoding is learned with two aggregations: one global pass for the
 numeric moments and one grouped count of (feature, value) pairs. Only the
-vocabulary returns to the driver; it is the size of the model itself, and a
-vocabulary too large for a model held on the driver is refused rather than
-truncated.
+vocabulary returns to the driver; it is the size of the model itself.
 """
 
 from __future__ import annotations
@@ -22,10 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Category values become literals of the scoring and training plans, which
-# every task receives; beyond this many the model is refused, not truncated.
-MAX_VOCABULARY = 100_000
-
 
 @dataclass
 class NumericStats:
@@ -57,8 +51,7 @@ def check_numeric(df: DataFrame, name: str) -> None:
         raise TypeError(f"numeric feature {name} has type {dtype.simpleString()}")
 
 
-def learn_encoding(df: DataFrame, numeric: list[str], categorical: list[str],
-                   max_vocabulary: int = MAX_VOCABULARY) -> Encoding:
+def learn_encoding(df: DataFrame, numeric: list[str], categorical: list[str]) -> Encoding:
     for name in numeric:
         check_numeric(df, name)
     moments = [F.count(F.lit(1)).alias("_rows")]
@@ -76,11 +69,8 @@ def learn_encoding(df: DataFrame, numeric: list[str], categorical: list[str],
                           for name in categorical])
         counts = (df.select(F.explode(pairs).alias("p")).select("p.*")
                     .groupBy("feature", "value").agg(F.count(F.lit(1)).alias("rows")))
-        collected = counts.limit(max_vocabulary + 1).collect()
-        if len(collected) > max_vocabulary:
-            raise ValueError(f"more than {max_vocabulary} category values; the vocabulary limit is {max_vocabulary}")
         by_feature: dict[str, list[tuple[str | None, int]]] = {name: [] for name in categorical}
-        for row in collected:
+        for row in counts.toLocalIterator():
             by_feature[row["feature"]].append((row["value"], int(row["rows"])))
         for name in categorical:
             by_feature[name].sort(key=lambda vc: (vc[0] is not None, vc[0] or ""))

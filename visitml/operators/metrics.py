@@ -55,9 +55,7 @@ def evaluation_values(scored: DataFrame, label: str, probability: str, predicted
     tp, fp, fn, tn, n = (int(c[k]) for k in ("tp", "fp", "fn", "tn", "n"))
     precision = _div(tp, tp + fp)
     recall = _div(tp, tp + fn)
-    f1 = None
-    if precision is not None and recall is not None and precision + recall > 0:
-        f1 = 2 * precision * recall / (precision + recall)
+    f1 = _div(2 * tp, 2 * tp + fp + fn)
     return {"precision": precision, "recall": recall, "accuracy": _div(tp + tn, n), "f1_score": f1,
             "log_loss": _div(float(c["loss"] or 0.0), n), "roc_auc": exact_auc(scored, label, probability)}
 

@@ -19,6 +19,7 @@ regression on the same encoding.
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark import StorageLevel
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 from visitml.operators.encoding import Encoding, category_text, learn_encoding, standardized
 from visitml.operators.model import LogisticModel, NumericWeight
 
+log = logging.getLogger(__name__)
+
 
 def _checked_rows(df: DataFrame, label: str) -> tuple[DataFrame, int, int]:
     """Rows with a label, which must be 0 or 1 and take both values. The rows
@@ -189,17 +192,20 @@ def fit_converged(df: DataFrame, label: str, numeric: list[str], categorical: li
     terms.count()
     rows.unpersist()
     beta = np.zeros(size)
-    iterations = 0
+    iterations, converged = 0, False
     try:
         for iterations in range(1, max_iter + 1):
             grad, hess = _newton_sums(terms, beta, size)
             step = np.linalg.lstsq(hess, grad, rcond=None)[0]
             beta = beta + step
-            if float(np.max(np.abs(step))) < tol:
+            converged = float(np.max(np.abs(step))) < tol
+            if converged:
                 break
     finally:
         terms.unpersist()
-    opts = {"trainer": "newton", "max_iter": max_iter, "tol": tol, "rows": n, "iterations": iterations,
+    if not converged:
+        log.warning("the fit of %s stopped after %d steps without converging", label, iterations)
+    opts = {"trainer": "newton", "max_iter": max_iter, "tol": tol, "rows": n, "iterations": iterations, "converged": converged,
             "features": list(numeric) + list(categorical)}
     return _assemble(label, enc, numeric, categorical, float(beta[0]), beta[1:1 + j].tolist(),
                      beta[1 + j:].tolist(), index, opts)

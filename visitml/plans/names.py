@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from visitml.functions.columns import safe_ratio
 from visitml.operators.ranking import bottom_k, top_k, top_k_per_group
 from visitml.sources.archives import YEARLY_MEMBER, archive_members, delimited_fields, member_lines
-from visitml.sources.catalog import (create_dataset, current_for_inputs, drop_dataset, input_signature, publish_for_inputs,
+from visitml.sources.catalog import (create_dataset, drop_dataset,
                                      publish_table)
 from visitml.sources.tables import read_archives
 
@@ -55,29 +55,20 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def load_names(archives: DataFrame, dataset: str = DATASET, table: str = "names") -> tuple[DataFrame, DataFrame]:
     """Load every yearly member into ``dataset.table``, replacing an earlier
     load, and set malformed lines aside in ``<table>_rejects``. A malformed
-    line never stops the load. Returns both written tables.
-
-    A one-row ``<table>_source`` table, written last, records the fingerprint
-    of the archive files loaded, so reports can tell whether the table is
-    current for the archives they are asked about."""
+    line never stops the load. Returns both written tables."""
     spark = archives.sparkSession
     create_dataset(spark, dataset, DESCRIPTION)
-    signature = input_signature(archives)
     parsed = parsed_lines(archives).persist()
     try:
         rejects = publish_table(rejected_lines(parsed), dataset, f"{table}_rejects")
-        names = publish_for_inputs(valid_names(parsed), dataset, table, signature)
+        names = publish_table(valid_names(parsed), dataset, table)
     finally:
         parsed.unpersist()
     return names, rejects
 
 
-def names_of(archives: DataFrame, dataset: str = DATASET, table: str = "names") -> DataFrame:
-    """The valid name lines of ``archives``: the loaded table when it was
-    loaded from exactly these files, otherwise parsed from the archives."""
-    current = current_for_inputs(archives.sparkSession, dataset, table, input_signature(archives))
-    if current is not None:
-        return current.select(*NAMES_COLUMNS)
+def names_of(archives: DataFrame) -> DataFrame:
+    """The valid name lines of ``archives``."""
     return valid_names(parsed_lines(archives))
 
 

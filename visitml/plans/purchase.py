@@ -20,7 +20,7 @@ from visitml.operators.model import LogisticModel, load_model, predict, store_mo
 from visitml.operators.ranking import top_k
 from visitml.operators.training import fit_fixed_step
 from visitml.plans.sessions import purchase_rows, purchase_training_set
-from visitml.sources.catalog import create_dataset, input_signature, open_table
+from visitml.sources.catalog import create_dataset, open_table
 from visitml.sources.tables import read_sessions
 
 DATASET = "purchase_lab"
@@ -52,11 +52,11 @@ def train_purchase_model(sessions: DataFrame, s: PurchaseSettings = PurchaseSett
 
 
 def purchase_model(spark: SparkSession, data_dir: str, s: PurchaseSettings = PurchaseSettings(),
-                   dataset: str = DATASET, name: str = MODEL) -> LogisticModel:
-    """The stored model trained on this folder's sessions with these settings;
-    trained and stored first when the stored one was trained on other input."""
-    stored = load_model(spark, dataset, name)
-    source = {"source": data_dir, "inputs": input_signature(read_sessions(spark, data_dir)), "settings": repr(s)}
+                   dataset: str = DATASET, name: str = MODEL, retrain: bool = False) -> LogisticModel:
+    """The model stored for this folder and these settings. It is trained and
+    stored, in place of an earlier one, if there is none or if ``retrain``."""
+    source = {"source": data_dir, "settings": repr(s)}
+    stored = None if retrain else load_model(spark, dataset, name)
     if stored is not None and all(stored.options.get(k) == v for k, v in source.items()):
         return stored
     create_dataset(spark, dataset, DESCRIPTION)
@@ -84,8 +84,8 @@ def session_purchase_feature_encoding(spark: SparkSession, data_dir: str) -> Dat
 
 
 def session_purchase_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train (or reuse) and store the session-purchase model; return its weights."""
-    purchase_model(spark, data_dir)
+    """Train the session-purchase model, store it in place of an earlier one, and return its weights."""
+    purchase_model(spark, data_dir, retrain=True)
     return weights_view(open_table(spark, DATASET, MODEL))
 
 
@@ -132,7 +132,7 @@ def session_purchase_lab(spark: SparkSession, data_dir: str) -> DataFrame:
     is the two dozen rows they produce."""
     s = PurchaseSettings()
     create_dataset(spark, DATASET, DESCRIPTION)
-    model = purchase_model(spark, data_dir, s)
+    model = purchase_model(spark, data_dir, s, retrain=True)
     sessions = read_sessions(spark, data_dir)
     scored = score_purchases(model, sessions, s.test_lo, s.test_hi, s.threshold, passthrough=["fullVisitorId"])
     narrow = scored.select("label", "predicted_label_probability", "predicted_label", "country",

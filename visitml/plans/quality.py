@@ -129,12 +129,17 @@ def merge_shards_into_table(sessions: DataFrame, dataset: str = "sessions_merged
     """Upsert all shards of ``sessions`` into ``dataset.table`` and return it.
 
     All shards are merged in one keyed aggregation, which gives the same table
-    as merging them one by one in shard order. The rejects are written to
-    ``<table>_rejects``.
+    as merging them one by one in shard order. ``<table>_rejects`` keeps the
+    rejected rows of every shard; merging a shard again replaces only its own.
     """
     spark = sessions.sparkSession
     current = open_table(spark, dataset, table)
     merged, rejects = upsert_shards(current, sessions)
+    earlier = open_table(spark, dataset, f"{table}_rejects")
+    if earlier is not None:
+        merged_now = sessions.select(F.col(SHARD).alias("_merged")).distinct()
+        others = earlier.join(merged_now, F.col(SHARD) == F.col("_merged"), "left_anti")
+        rejects = others.select(*rejects.columns).unionByName(rejects)
     publish_table(rejects, dataset, f"{table}_rejects")
     return publish_table(merged, dataset, table)
 

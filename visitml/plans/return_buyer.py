@@ -20,8 +20,7 @@ from visitml.operators.ranking import sort_all
 from visitml.operators.training import fit_converged, fit_fixed_step
 from visitml.plans.sessions import (BASIC_FEATURES, LABEL, RICH_CATEGORIES, RICH_COLUMNS, RICH_NUMERIC,
                                     first_visit_basic_set, first_visit_rich_set, return_buyer_labels)
-from visitml.sources.catalog import (create_dataset, current_for_inputs, input_signature, publish_for_inputs,
-                                     source_tag)
+from visitml.sources.catalog import (create_dataset, publish_table, source_tag)
 from visitml.sources.tables import read_sessions
 
 DATASET = "ecommerce"
@@ -41,12 +40,11 @@ class Periods:
     score_hi: str = "20170801"
 
 
-def _stored_or_trained(spark: SparkSession, data_dir: str, name: str, tag: str, train) -> LogisticModel:
-    """The stored model when it was trained on the same, unchanged input files
-    with the same recipe; otherwise train it, store it under its name and
-    return it."""
-    stored = load_model(spark, DATASET, name)
-    source = {"source": data_dir, "inputs": input_signature(read_sessions(spark, data_dir)), "recipe": tag}
+def _stored_or_trained(spark: SparkSession, data_dir: str, name: str, tag: str, train, retrain: bool) -> LogisticModel:
+    """The model stored under ``name`` for this folder and recipe. It is trained
+    and stored, in place of an earlier one, if there is none or if ``retrain``."""
+    source = {"source": data_dir, "recipe": tag}
+    stored = None if retrain else load_model(spark, DATASET, name)
     if stored is not None and all(stored.options.get(k) == v for k, v in source.items()):
         return stored
     create_dataset(spark, DATASET, DESCRIPTION)
@@ -61,12 +59,12 @@ def _labels(spark: SparkSession, data_dir: str, labels: DataFrame | None) -> Dat
 
 
 def basic_model(spark: SparkSession, data_dir: str, p: Periods = Periods(),
-                labels: DataFrame | None = None) -> LogisticModel:
+                labels: DataFrame | None = None, retrain: bool = False) -> LogisticModel:
     def train():
         sessions = read_sessions(spark, data_dir)
         rows = first_visit_basic_set(sessions, _labels(spark, data_dir, labels), p.train_lo, p.train_hi)
         return fit_converged(rows, LABEL, BASIC_FEATURES, [])
-    return _stored_or_trained(spark, data_dir, BASIC_MODEL, f"converged {p}", train)
+    return _stored_or_trained(spark, data_dir, BASIC_MODEL, f"converged {p}", train, retrain)
 
 
 def _rich_training_rows(spark: SparkSession, data_dir: str, p: Periods,
@@ -77,18 +75,18 @@ def _rich_training_rows(spark: SparkSession, data_dir: str, p: Periods,
 
 
 def rich_model(spark: SparkSession, data_dir: str, p: Periods = Periods(),
-               labels: DataFrame | None = None) -> LogisticModel:
+               labels: DataFrame | None = None, retrain: bool = False) -> LogisticModel:
     def train():
         return fit_converged(_rich_training_rows(spark, data_dir, p, labels), LABEL, RICH_NUMERIC, RICH_CATEGORIES)
-    return _stored_or_trained(spark, data_dir, RICH_MODEL, f"converged {p}", train)
+    return _stored_or_trained(spark, data_dir, RICH_MODEL, f"converged {p}", train, retrain)
 
 
 def rich_fixed_step_model(spark: SparkSession, data_dir: str, p: Periods = Periods(),
-                          steps: int = 20, rate: float = 1.0) -> LogisticModel:
+                          steps: int = 20, rate: float = 1.0, retrain: bool = False) -> LogisticModel:
     def train():
         return fit_fixed_step(_rich_training_rows(spark, data_dir, p), LABEL, RICH_NUMERIC, RICH_CATEGORIES,
                               steps=steps, rate=rate)
-    return _stored_or_trained(spark, data_dir, RICH_FIXED_MODEL, f"fixed {steps} {rate} {p}", train)
+    return _stored_or_trained(spark, data_dir, RICH_FIXED_MODEL, f"fixed {steps} {rate} {p}", train, retrain)
 
 
 def grade_model(spark: SparkSession, model: LogisticModel, rows: DataFrame) -> DataFrame:
@@ -97,9 +95,9 @@ def grade_model(spark: SparkSession, model: LogisticModel, rows: DataFrame) -> D
 
 
 def return_basic_model_grade(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
-    """Train (or reuse) the basic return-buyer model and grade its ROC AUC on May and June 2017."""
+    """Train and store the basic return-buyer model and grade its ROC AUC on May and June 2017."""
     p = Periods()
-    model = basic_model(spark, data_dir, p, labels)
+    model = basic_model(spark, data_dir, p, labels, retrain=True)
     sessions = read_sessions(spark, data_dir)
     rows = first_visit_basic_set(sessions, _labels(spark, data_dir, labels), p.test_lo, p.test_hi)
     return grade_model(spark, model, rows)
@@ -112,15 +110,15 @@ def _rich_test_rows(spark: SparkSession, data_dir: str, p: Periods, labels: Data
 
 
 def return_rich_model_grade(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
-    """Train (or reuse) the richer return-buyer model and grade its ROC AUC on May and June 2017."""
+    """Train and store the richer return-buyer model and grade its ROC AUC on May and June 2017."""
     p = Periods()
-    return grade_model(spark, rich_model(spark, data_dir, p, labels), _rich_test_rows(spark, data_dir, p, labels))
+    return grade_model(spark, rich_model(spark, data_dir, p, labels, retrain=True), _rich_test_rows(spark, data_dir, p, labels))
 
 
 def return_rich_fixed_step_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The richer model trained by 20 plain gradient steps, graded on May and June 2017."""
     p = Periods()
-    return grade_model(spark, rich_fixed_step_model(spark, data_dir, p), _rich_test_rows(spark, data_dir, p))
+    return grade_model(spark, rich_fixed_step_model(spark, data_dir, p, retrain=True), _rich_test_rows(spark, data_dir, p))
 
 
 def score_first_visits(model: LogisticModel, rows: DataFrame) -> DataFrame:
@@ -146,13 +144,10 @@ def return_buyer_lab(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The labels read the whole table; they are computed once, written to the
     dataset and read back by every step, instead of once per training and
-    evaluation set, and a later run on unchanged input reuses them."""
+    evaluation set."""
     create_dataset(spark, DATASET, DESCRIPTION)
     sessions = read_sessions(spark, data_dir)
-    name, signature = source_tag(data_dir, "return_buyer_labels"), input_signature(sessions)
-    labels = current_for_inputs(spark, DATASET, name, signature)
-    if labels is None:
-        labels = publish_for_inputs(return_buyer_labels(sessions), DATASET, name, signature)
+    labels = publish_table(return_buyer_labels(sessions), DATASET, source_tag(data_dir, "return_buyer_labels"))
     basic = return_basic_model_grade(spark, data_dir, labels).select(F.lit(BASIC_MODEL).alias("model"), "*")
     rich = return_rich_model_grade(spark, data_dir, labels).select(F.lit(RICH_MODEL).alias("model"), "*")
     scored = return_buyer_scoring(spark, data_dir, labels)

@@ -11,10 +11,13 @@ archives may keep many of them in one Parquet row group.
 
 from __future__ import annotations
 
-import sys
 import io
+import logging
 import re
+import struct
+import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark import cloudpickle
 
+log = logging.getLogger(__name__)
+
 # Member file names of the yearly names files: "yob" then a four-digit year.
 YEARLY_MEMBER = r"^yob[0-9]{4}\.txt$"
 BOM = "﻿"
@@ -64,10 +69,17 @@ def archive_members(archives: DataFrame) -> DataFrame:
     return _spread(archives).mapInPandas(_members, MEMBER_SCHEMA)
 
 
+def _stored_bytes(content: bytes, info: zipfile.ZipInfo) -> bytes:
+    """A member's bytes as they lie in the archive, after its local header."""
+    start = info.header_offset
+    name, extra = struct.unpack_from("<HH", content, start + 26)
+    start += 30 + name + extra
+    return content[start:start + info.compress_size]
+
+
 def _units_of(member_pattern: str):
-    """One row per matching member: (archive, member, content of the archive).
-    Each unit is its own output batch, so a batch never holds more than one
-    copy of an archive's bytes."""
+    """One row per matching member with its compressed bytes only, so an
+    archive of many members isn't sent once for each of them."""
     pattern = re.compile(member_pattern)
 
     def units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -75,24 +87,37 @@ def _units_of(member_pattern: str):
             for path, content in zip(batch["path"], batch["content"]):
                 try:
                     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                        names = [i.filename for i in archive.infolist()
+                        found = [i for i in archive.infolist()
                                  if not i.is_dir() and pattern.match(i.filename.rsplit("/", 1)[-1])]
-                except (zipfile.BadZipFile, OSError, ValueError, EOFError):
+                except (zipfile.BadZipFile, OSError, ValueError, EOFError) as exc:
+                    log.warning("archive %s cannot be opened and gives no lines: %s", path, exc)
                     continue
-                for name in names:
-                    yield pd.DataFrame({"archive": [path], "member": [name], "content": [content]})
+                for info in found:
+                    yield pd.DataFrame({"archive": [path], "member": [info.filename], "method": [info.compress_type],
+                                        "crc": [info.CRC], "content": [_stored_bytes(content, info)]})
 
     return units
 
 
+def _unpacked(path: str, member: str, method: int, crc: int, content: bytes) -> bytes:
+    """A member's own bytes; a damaged member fails the load by name."""
+    try:
+        data = content if method == zipfile.ZIP_STORED else zlib.decompress(content, -zlib.MAX_WBITS)
+    except zlib.error as exc:
+        raise ValueError(f"{member} of {path} is damaged: {exc}") from exc
+    if zlib.crc32(data) != crc:
+        raise ValueError(f"{member} of {path} is damaged: wrong checksum")
+    return data
+
+
 def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The non-empty lines of each (archive, member, content) row, in batches."""
     columns = ["archive", "member", "line_number", "line"]
     rows: list[tuple] = []
     for batch in batches:
-        for path, member, content in zip(batch["archive"], batch["member"], batch["content"]):
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                text = archive.read(member).decode("utf-8", errors="replace")
+        for unit in batch.itertuples(index=False):
+            path, member = unit.archive, unit.member
+            text = _unpacked(*unit).decode("utf-8", errors="replace")
             if text.startswith(BOM):
                 text = text[1:]
             for number, line in enumerate(text.split("\n"), start=1):
@@ -120,19 +145,23 @@ def member_lines(archives: DataFrame, member_pattern: str = YEARLY_MEMBER) -> Da
     holding a third of all names is therefore unzipped by many tasks.
     """
     units = archives.select("path", "content").mapInPandas(
-        _units_of(member_pattern), "archive string, member string, content binary")
+        _units_of(member_pattern), "archive string, member string, method int, crc bigint, content binary")
     return units.repartition("archive", "member").mapInPandas(_member_lines, LINE_SCHEMA)
 
 
+# The whole field, a stray carriage return included.
+DECIMAL = r"\A[0-9]+\z"
+
+
 def delimited_fields(lines: DataFrame, separator: str = ",", fields: int = 3) -> DataFrame:
     """Adds ``fields`` (the split line) and ``valid``: exactly ``fields``
     parts and a last part of decimal digits that fits a bigint. Nothing is
     trimmed or re-cased."""
     parts = F.split(F.col("line"), re.escape(separator), -1)
     last = F.try_element_at(parts, F.lit(fields))
-    valid = ((F.size(parts) == fields) & last.rlike("^[0-9]+$") & last.try_cast("bigint").isNotNull())
+    valid = ((F.size(parts) == fields) & last.rlike(DECIMAL) & last.try_cast("bigint").isNotNull())
     reason = (F.when(F.size(parts) != fields, F.concat(F.lit("expected 3 fields, found "), F.size(parts).cast("string")))
-               .when(~last.rlike("^[0-9]+$"), F.lit("count is not a decimal integer"))
+               .when(~last.rlike(DECIMAL), F.lit("count is not a decimal integer"))
                .when(last.try_cast("bigint").isNull(), F.lit("count does not fit a bigint")))
     return lines.withColumn("fields", parts).withColumn("valid", F.coalesce(valid, F.lit(False))).withColumn(
         "reason", F.when(~F.col("valid"), reason))

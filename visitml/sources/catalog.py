@@ -44,26 +44,16 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def input_signature(df: DataFrame) -> str:
-    """A short fingerprint of the files a DataFrame reads: their paths, sizes
-    and modification times, from file metadata only. A stored result tagged
-    with it is reused only while its inputs are unchanged."""
-    import hashlib
-
-    spark = df.sparkSession
-    parts = []
-    for f in sorted(df.inputFiles()):
-        hpath, fs = _hadoop_path(spark, f)
-        status = fs.getFileStatus(hpath)
-        parts.append(f"{f}|{status.getLen()}|{status.getModificationTime()}")
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     hpath, fs = _hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder; empty when it does not exist."""
     hpath, fs = _hadoop_path(spark, path)
@@ -104,18 +94,22 @@ def create_dataset(spark: SparkSession, name: str, description: str | None = Non
 def drop_dataset(spark: SparkSession, name: str) -> None:
     """Drop a dataset with all of its tables.
 
-    The tables leave the catalog, and a drop marker in the dataset's folder
-    makes ``open_table`` ignore every version written before it, so no table
-    of the dropped dataset comes back. The catalog removes only its own empty
-    database folder; the version folders stay for whoever owns the shared
-    folder to remove.
+    The table files that this run wrote are deleted. A drop marker in the
+    dataset's folder makes ``open_table`` ignore every version written before
+    it, so tables of earlier runs don't come back either; their files stay for
+    whoever owns the shared folder.
     """
     location = dataset_location(spark, _check_name(name))
     spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
+    for path in _WRITTEN.pop(location, []):
+        hpath, fs = _hadoop_path(spark, path)
+        fs.delete(hpath, True)
     hpath, fs = _hadoop_path(spark, f"{location}/{DROP_MARKER}{_new_version()}")
     fs.create(hpath, False).close()
 
 
+# Table version folders that this process wrote, by dataset folder.
+_WRITTEN: dict[str, list[str]] = {}
 DROP_MARKER = "_dropped_"
 
 
@@ -137,6 +131,7 @@ def publish_table(df: DataFrame, dataset: str, table: str,
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    _WRITTEN.setdefault(location, []).append(path)
     writer.parquet(path)
     _point_catalog(spark, dataset, table, path, partition_by)
     return spark.table(f"{dataset}.{table}")
@@ -172,24 +167,3 @@ def open_table(spark: SparkSession, dataset: str, table: str) -> DataFrame | Non
             spark.catalog.createTable(full, path=f"{base}/{version}", source="parquet")
             return spark.table(full)
     return None
-
-
-def publish_for_inputs(df: DataFrame, dataset: str, table: str, signature: str) -> DataFrame:
-    """Publish ``df`` as ``dataset.table`` and then record ``signature`` (see
-    ``input_signature``) in the one-row table ``<table>_source``. The record is
-    written last, so it never vouches for a table that was not written."""
-    written = publish_table(df, dataset, table)
-    publish_table(df.sparkSession.createDataFrame([(signature,)], "inputs string"), dataset, f"{table}_source")
-    return written
-
-
-def current_for_inputs(spark: SparkSession, dataset: str, table: str, signature: str) -> DataFrame | None:
-    """``dataset.table`` when it was published from inputs with ``signature``,
-    otherwise None."""
-    source = open_table(spark, dataset, f"{table}_source")
-    if source is None:
-        return None
-    recorded = source.first()
-    if recorded is None or recorded["inputs"] != signature:
-        return None
-    return open_table(spark, dataset, table)
