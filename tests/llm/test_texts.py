@@ -39,6 +39,16 @@ def test_toxicity(documents, spark):
     assert toxicity.drop_toxic(odd, labels.limit(0)).count() == 3
 
 
+def test_toxicity_learns_from_texts_that_share_common_words(documents, spark):
+    draw, rows = np.random.default_rng(5), []
+    for k in range(180):  # made-up texts, all of the same twenty words
+        words = [*draw.permutation(CLEAN.split()), *draw.permutation(CLEAN.split())]
+        rows.append((k, " ".join([*words, "blockhead"] if k % 3 == 0 else words)))
+    copies = [(k, rows[0][1].replace("blockhead", f"blockhead parrot and {k}")) for k in range(180, 240)]
+    labels = spark.createDataFrame([(k, int(k % 3 == 0 or k >= 180)) for k in range(240)], "doc_id long, toxic int")
+    assert list(toxicity.train_toxicity(documents(rows + copies), labels).terms) == ["blockhead"]
+
+
 @pytest.mark.parametrize("word,found", [("kitten", ("kitten", 0)), ("kittens", ("kitten", 0)), ("kiten", ("kitten", 1)), ("sitten", ("kitten", 1)),
                                         ("kittren", ("kitten", 1)), ("iktten", ("kitten", 1)), ("kittne", ("kitten", 1)), ("ktiten", ("kitten", 1)),
                                         ("sittin", None), ("ki", None), ("cast", None), ("", None), ("catalog", ("cat", 0))])

@@ -17,10 +17,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitml.llm.labelled import labelled_sample
+from visitml.llm.shingles import mixed, shingle_sets
 
 WORD = re.compile(r"[^\W_]+")
 TERM_CHARS = range(4, 13)
@@ -28,6 +30,10 @@ TERM_CHARS = range(4, 13)
 TRAINING_ROWS = 8000
 #: Terms kept at most; the strongest stay. Bounds what every worker holds.
 MOST_TERMS = 2000
+#: A term's surplus of toxic texts must be less likely than e to the power of minus this by chance.
+LEAST_EVIDENCE = 14.0
+#: Texts are near copies when all but BANDS - 1 of their MINIMA min-hashes agree, so that one band of them is equal.
+MINIMA, BANDS = 16, 4
 #: Shorter terms must be spelled right, as most short words are one edit apart.
 LEAST_FUZZY_CHARS = 5
 #: A quoted or misspelled hit counts as this part of a plain one.
@@ -166,6 +172,37 @@ class Scorer:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, a * x + b * y + c))))
 
 
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The min-hashes of each text's word shingles; a text without words has none."""
+    salts = mixed(np.arange(1, MINIMA + 1, dtype=np.uint64))
+    for batch in batches:
+        signatures: list[bytes] = []
+        for _, hashes, offsets in shingle_sets(batch.column("text")):
+            signatures += [np.array([mixed(hashes[a:b] ^ salt).min() for salt in salts]).tobytes() if b > a else b""
+                           for a, b in zip(offsets, offsets[1:])]
+        yield pa.RecordBatch.from_arrays([batch.column("text_id"), batch.column("target"), pa.array(signatures, pa.binary())],
+                                         ["text_id", "target", "signature"])
+
+
+def without_near_copies(texts: DataFrame) -> DataFrame:
+    """One text of each family of near copies in a class: text, target.
+
+    ``texts`` has text_id too, and each pair of text_id and target once. Only
+    the min-hashes of the sample, which is bounded, come to the driver.
+    """
+    signed = texts.mapInArrow(_signatures, "text_id long, target int, signature binary").toPandas().sort_values(["target", "text_id"])
+    kept, seen = [], {}
+    for text_id, target, signature in signed.itertuples(index=False):
+        minima = np.frombuffer(signature, np.uint64)
+        bands = [(target, k, minima[k::BANDS].tobytes()) for k in range(BANDS)]
+        if not any((minima == other).sum() > len(minima) - BANDS for band in bands for other in seen.get(band, ())):
+            kept.append((text_id, target))
+            for band in bands:
+                seen.setdefault(band, []).append(minima)
+    ids = texts.sparkSession.createDataFrame(kept, "text_id long, target int")
+    return texts.join(F.broadcast(ids), ["text_id", "target"]).select("text", "target")
+
+
 def _term_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Texts of each class that hold a word with each beginning, summed by batch."""
     for batch in batches:
@@ -177,12 +214,15 @@ def _term_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def learn_terms(sample: DataFrame, toxic: int, clean: int) -> dict[str, float]:
-    """Word beginnings far more common in toxic texts, with their log odds."""
+    """Word beginnings far more common in toxic texts than chance allows, with their log odds."""
     counts = sample.mapInPandas(_term_counts, "term string, toxic long, clean long").groupBy("term").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    least = max(3, toxic // 50)
+    # the Chernoff bound of so many toxic texts among those with the beginning
+    both, share = F.col("toxic") + F.col("clean"), toxic / (toxic + clean)
+    evidence = F.col("toxic") * F.log(F.col("toxic") / (both * share)) + F.when(
+        F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (both * (1 - share)))).otherwise(0.0)
     odds = F.log(((F.col("toxic") + 0.5) / (toxic + 1)) / ((F.col("clean") + 0.5) / (clean + 1)))
-    marked = counts.filter((F.col("toxic") >= least) & (odds > 3.0)).withColumn("odds", odds)
+    marked = counts.filter((F.col("toxic") > 0) & (odds > 3.0) & (evidence >= LEAST_EVIDENCE)).withColumn("odds", odds)
     rows = marked.orderBy(F.desc("toxic"), "term").limit(8 * MOST_TERMS).collect()
     held = {r["term"]: r["toxic"] for r in rows}
     longer: dict[str, int] = {}
@@ -217,11 +257,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING
     each class are used. Without labels of both classes the model has no terms
     and gives every text a score under a half.
     """
-    # near copies share their smallest word hash; one of them is evidence enough
-    family = F.array_min(F.transform(F.split(F.lower("text"), r"\s+"), lambda word: F.xxhash64(word)))
-    sample = labelled_sample(docs, labels, F.col("toxic"), most_rows).withColumn("family", family).dropDuplicates(
-        ["target", "family"]).drop("family").cache()
+    texts = labelled_sample(docs, labels, F.col("toxic"), most_rows).withColumn("text_id", F.xxhash64("text")).dropDuplicates(
+        ["text_id", "target"]).cache()
     try:
+        sample = without_near_copies(texts)
         sizes = {r["target"]: r["count"] for r in sample.groupBy("target").count().collect()}
         if not sizes.get(1) or not sizes.get(0):
             return ToxicityModel({}, frozenset(), (1.0, 1.0, -3.0))
@@ -246,7 +285,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING
         model.curve = fit_curve(rows[["x", "y"]].to_numpy(), rows["target"].to_numpy())
         return model
     finally:
-        sample.unpersist()
+        texts.unpersist()
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
