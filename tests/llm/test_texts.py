@@ -49,6 +49,15 @@ def test_toxicity_learns_from_texts_that_share_common_words(documents, spark):
     assert list(toxicity.train_toxicity(documents(rows + copies), labels).terms) == ["blockhead"]
 
 
+def test_misspelled_terms_match_with_endings_seen_in_training(documents, spark):
+    docs, labels = labelled(documents, spark)
+    plural = docs.withColumn("text", F.when(F.col("doc_id") % 2 == 0, F.replace("text", F.lit("blockhead"), F.lit("blockheads"))).otherwise(F.col("text")))
+    scorer = toxicity.Scorer(toxicity.train_toxicity(plural, labels))
+    assert scorer.score("you bolckheads") >= toxicity.TOXIC_FROM > scorer.score("you bolckheadland")  # misspelled on purpose
+    trie = toxicity.FuzzyTrie(["kitten"], {"kitten": frozenset(["s"])})
+    assert [trie.match(w) for w in ("kittnes", "kitens", "kittnesh")] == [("kitten", 1), ("kitten", 1), None]
+
+
 @pytest.mark.parametrize("word,found", [("kitten", ("kitten", 0)), ("kittens", ("kitten", 0)), ("kiten", ("kitten", 1)), ("sitten", ("kitten", 1)),
                                         ("kittren", ("kitten", 1)), ("iktten", ("kitten", 1)), ("kittne", ("kitten", 1)), ("ktiten", ("kitten", 1)),
                                         ("sittin", None), ("ki", None), ("cast", None), ("", None), ("catalog", ("cat", 0))])

@@ -2,8 +2,8 @@
 
 The lexicon's terms are word beginnings that mark labelled toxic texts. They
 form a trie, and its intersection with Levenshtein automata is walked one
-character at a time: a word that starts with a term, or is one edit away from
-being one, is a hit. Words around a hit tell quoting from abusing. A logistic
+character at a time: a word that starts with a term is a hit, and so is one that
+is an edit away from a term, alone or with an ending known of that term. Words around a hit tell quoting from abusing. A logistic
 curve, fitted to labels, turns a text's hits into a score.
 """
 
@@ -12,8 +12,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -46,14 +46,15 @@ WORDS_REMEMBERED = 300_000
 
 
 class FuzzyTrie:
-    """The terms' trie under edits: exact beginnings, or whole words one edit away.
+    """The terms' trie under edits: exact beginnings, or terms one edit away with one of their endings.
 
     An edit is a wrong, missing, extra or swapped character. The states that a
     prefix can be in are found when first met and remembered, so a word costs a
     lookup for each character until no term is near.
     """
 
-    def __init__(self, terms: Iterable[str]) -> None:
+    def __init__(self, terms: Iterable[str], endings: Mapping[str, frozenset[str]] | None = None) -> None:
+        self.endings = endings or {}
         self.children: list[dict[str, int]] = [{}]
         self.term: list[str | None] = [None]
         for term in sorted(set(terms)):
@@ -68,6 +69,7 @@ class FuzzyTrie:
         self.numbers: dict[frozenset, int] = {}
         self.states: list[frozenset] = []
         self.next: list[dict[str, int]] = []
+        self.near: list[list[str]] = []
         self.start = self._number({(0, 0, "")} | self._skipped(0))
 
     def _skipped(self, node: int) -> set[tuple[int, int, str]]:
@@ -79,6 +81,8 @@ class FuzzyTrie:
             self.numbers[key] = len(self.states)
             self.states.append(key)
             self.next.append({})
+            ended = {self.term[n] for n, _, owed in state if not owed and self.term[n]}
+            self.near.append(sorted(t for t in ended if len(t) >= LEAST_FUZZY_CHARS))
         return self.numbers[key]
 
     def _step(self, number: int, char: str) -> int:
@@ -103,28 +107,29 @@ class FuzzyTrie:
         return found
 
     def match(self, word: str) -> tuple[str, int] | None:
-        """The term that a word starts with (0) or is one edit away from (1)."""
-        state, exact = self.start, 0
-        for char in word:
+        """The term that a word starts with (0) or is, but for an ending, one edit away from (1)."""
+        state, exact, near = self.start, 0, set()
+        for at, char in enumerate(word, 1):
             following = self.next[state].get(char)
             state = self._step(state, char) if following is None else following
             exact = self.children[exact].get(char) if exact is not None else None
             if exact is not None and self.term[exact]:
                 return self.term[exact], 0
             if not self.states[state]:
-                return None
-        near = [self.term[n] for n, _, owed in self.states[state] if not owed and self.term[n]]
-        near = [t for t in near if len(t) >= LEAST_FUZZY_CHARS]
+                break
+            if self.near[state]:
+                near.update(t for t in self.near[state] if at == len(word) or word[at:] in self.endings.get(t, ()))
         return (min(near), 1) if near else None
 
 
 @dataclass
 class ToxicityModel:
-    """Terms with their strength, ordinary words that only look like them, and the curve."""
+    """Terms with their strength, ordinary words that only look like them, the curve, and the terms' endings."""
 
     terms: dict[str, float]
     ordinary: frozenset[str]
     curve: tuple[float, float, float]
+    endings: dict[str, frozenset[str]] = field(default_factory=dict)
 
 
 def quoted(text: str, start: int, end: int) -> bool:
@@ -141,7 +146,7 @@ class Scorer:
     """Hits and scores of texts under a model, in one worker."""
 
     def __init__(self, model: ToxicityModel) -> None:
-        self.model, self.trie = model, FuzzyTrie(model.terms)
+        self.model, self.trie = model, FuzzyTrie(model.terms, model.endings)
         self.known: dict[str, float] = {}
 
     def strength(self, word: str) -> float:
@@ -237,6 +242,22 @@ def learn_terms(sample: DataFrame, toxic: int, clean: int) -> dict[str, float]:
     return dict(sorted(terms.items(), key=lambda t: (-held[t[0]], t[0]))[:MOST_TERMS])
 
 
+def learn_endings(texts: DataFrame, terms: Iterable[str]) -> dict[str, frozenset[str]]:
+    """What follows each term in the words of the texts."""
+    known = frozenset(terms)
+
+    def endings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            words = {w for text in batch["text"] for w in WORD.findall(text.lower())}
+            yield pd.DataFrame([(w[:n], w[n:]) for w in words for n in TERM_CHARS if n < len(w) and w[:n] in known],
+                               columns=["term", "ending"], dtype=object)
+
+    found: dict[str, set[str]] = {}
+    for term, ending in texts.mapInPandas(endings, "term string, ending string").distinct().collect():
+        found.setdefault(term, set()).add(ending)
+    return {term: frozenset(of_term) for term, of_term in found.items()}
+
+
 def fit_curve(features: np.ndarray, target: np.ndarray, steps: int = 50, ridge: float = 1e-2) -> tuple[float, float, float]:
     """Logistic regression by Newton steps, each class with the same total weight."""
     design = np.column_stack([features, np.ones(len(features))])
@@ -265,16 +286,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING
         if not sizes.get(1) or not sizes.get(0):
             return ToxicityModel({}, frozenset(), (1.0, 1.0, -3.0))
         terms = learn_terms(sample, sizes[1], sizes[0])
-        draft = ToxicityModel(terms, frozenset(), (1.0, 1.0, -3.0))
+        draft = ToxicityModel(terms, frozenset(), (1.0, 1.0, -3.0), learn_endings(sample.filter("target = 1"), terms))
 
         def look_alikes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            trie = FuzzyTrie(draft.terms)
+            trie = FuzzyTrie(draft.terms, draft.endings)
             for batch in batches:
                 words = {w for text in batch["text"] for w in WORD.findall(text.lower())}
                 yield pd.DataFrame({"word": [w for w in words if (m := trie.match(w)) and m[1]]}, dtype=object)
 
         ordinary = sample.filter("target = 0").mapInPandas(look_alikes, "word string").distinct().collect()
-        model = ToxicityModel(terms, frozenset(r["word"] for r in ordinary), draft.curve)
+        model = ToxicityModel(terms, frozenset(r["word"] for r in ordinary), draft.curve, draft.endings)
 
         def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             scorer = Scorer(model)
