@@ -109,6 +109,20 @@ def test_main_text():
     assert main_text.main_text(PAGE) == "Head & line\n\nFirst part, with commas, and more.\n\nSecond part, also long enough; yes.\n\nShort."
 
 
+PARTS = "First part, with commas, and more.", "Second part, also long enough; yes, it is."
+BODY = "".join(f"<p>{part}</p>" for part in PARTS)
+
+
+@pytest.mark.parametrize("wrapper", ['<div id="page" class="has-sidebar">', '<section class="post widget">', '<form id="all">', '<div class="ad-free"><div class="share-box">'])
+def test_wrappers_named_like_furniture_keep_their_text(wrapper):
+    page = f'<body>{wrapper}<nav>Home</nav>{BODY}<div class="sidebar"><p>Other.</p></div></body>'
+    assert main_text.main_text(page) == "\n\n".join(PARTS)
+
+
+def test_a_notice_longer_than_the_article_is_left_out():
+    assert main_text.main_text(f'<body><div class="ad">{BODY}</div><article><h1>Head</h1><p>Short.</p></article></body>') == "Head\n\nShort."
+
+
 @pytest.mark.parametrize("page,text", [(None, ""), ("", ""), ("just text", "just text"), ("<p>a<p>b", "a\n\nb"), ("<nav>x</nav>", ""), ("a < b", "a < b"), ("<p>x" * 3000, "\n\n".join(["x"] * 3000))])
 def test_odd_pages(page, text):
     assert main_text.main_text(page) == text

@@ -3,8 +3,10 @@
 Text under one root-to-leaf tag path tends to be all content or all furniture.
 For every path of a page, text length and punctuation per node are taken,
 smoothed over neighbouring nodes and multiplied; paths above the page's mean
-mark the content. The element that holds the marked text is the article, and
-all its blocks are returned, short ones and headings too.
+mark the content. Elements named like furniture score lower, and are left out
+unless they hold most of the marked text. The element that holds the marked text
+and what belongs to it is the article, and all its blocks are returned, short
+ones and headings too.
 """
 
 from __future__ import annotations
@@ -30,8 +32,8 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd la
 #: Elements that can hold an article, not only a block of its text.
 CONTAINERS = frozenset("html body main article section div table tbody tr td center".split())
 #: Elements that are never part of an article.
-FURNITURE = frozenset("head nav header footer aside form button dialog menu".split())
-#: Words in an element's class, id or role that say the same.
+FURNITURE = frozenset("head nav header footer aside button dialog menu".split())
+#: Words in an element's class, id or role that hint at the same, as a form does.
 FURNITURE_NAMES = frozenset(
     "ad ads adv advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary contentinfo consent "
     "cookie cookies disqus footer header masthead menu nav navbar navigation newsletter notice popup promo related "
@@ -40,34 +42,44 @@ FURNITURE_NAMES = frozenset(
 SELF_ENDING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Share of the marked text that a child must hold to be looked into instead of its parent.
 HELD = 0.85
+#: What an element named like furniture leaves of the scores inside it.
+LOWERED = 0.3
 
 
 class Element:
-    """An open or ended element: its path, and whether it or one around it is furniture."""
+    """An open or ended element: its path, whether it or one around it is furniture, and whether its names hint at that."""
 
     def __init__(self, tag: str, names: str, around: Element | None) -> None:
         words = set(re.split(r"[^a-z]+", names.lower())) if tag not in ("html", "body", "main", "article") else set()
         self.tag, self.around = tag, around
         self.path = (around.path if around else "") + "/" + tag + ("." + names if names else "")
-        self.furniture = bool(around and around.furniture) or tag in FURNITURE or bool(words & FURNITURE_NAMES)
+        self.furniture = bool(around and around.furniture) or tag in FURNITURE
+        self.suspect = tag == "form" or bool(words & FURNITURE_NAMES)
+        self.weight = (around.weight if around else 1.0) * (LOWERED if self.suspect else 1.0)
 
 
-def text_blocks(page: str) -> list[tuple[Element, str]]:
-    """The page's blocks of text in order, each with the block element it is in."""
+def text_blocks(page: str) -> list[tuple[Element, str, bool]]:
+    """The page's blocks of text in order, each with the block element it is in and whether it is mostly links."""
     root = Element("html", "", None)
     stack, blocks, run, at = [root], [], [], 0
+    in_link, linked = False, 0
 
     def end_block() -> None:
+        nonlocal linked
         text = " ".join(html.unescape("".join(run)).split())
         if text:
-            blocks.append((next(e for e in reversed(stack) if e.tag not in INLINE), text))
+            blocks.append((next(e for e in reversed(stack) if e.tag not in INLINE), text, 2 * linked > len(text)))
         run.clear()
+        linked = 0
 
     for token in TOKEN.finditer(page):
         run.append(page[at:token.start()])
+        linked += len(run[-1]) if in_link else 0
         at, tag = token.end(), (token[3] or "").lower()
         if not tag or tag == "html":
             continue
+        if tag == "a":
+            in_link = not token[2]
         if tag in INLINE:
             run.append(" " if tag in ("br", "img") else "")
         else:
@@ -86,45 +98,60 @@ def text_blocks(page: str) -> list[tuple[Element, str]]:
     return blocks
 
 
-def path_scores(blocks: list[tuple[Element, str]]) -> list[float]:
-    """The fused and smoothed ratio of each block's tag path."""
+def path_scores(blocks: list[tuple[Element, str, bool]]) -> list[float]:
+    """The fused and smoothed ratio of each block's tag path, lowered by names of furniture."""
     totals: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
-    for element, text in blocks:
+    for element, text, _ in blocks:
         total = totals[element.path]
         total[0] += len(text)
         total[1] += len(PUNCTUATION.findall(text))
         total[2] += 1
-    ratios = [(t[0] / t[2]) * (1 + t[1]) / t[2] for t in (totals[e.path] for e, _ in blocks)]
+    ratios = [(t[0] / t[2]) * (1 + t[1]) / t[2] for t in (totals[e.path] for e, _, _ in blocks)]
     padded = [ratios[0], *ratios, ratios[-1]] if ratios else []
-    return [(a + 2 * b + c) / 4 for a, b, c in zip(padded, padded[1:], padded[2:])]
+    return [(a + 2 * b + c) / 4 * e.weight for a, b, c, (e, _, _) in zip(padded, padded[1:], padded[2:], blocks)]
+
+
+def around(element: Element | None) -> Iterator[Element]:
+    """The element and all that it is in, from the inside out."""
+    while element:
+        yield element
+        element = element.around
+
+
+def article(blocks: list[tuple[Element, str, bool]], marked: list[bool]) -> Element:
+    """The innermost element that holds nearly all marked text."""
+    held: dict[Element, int] = defaultdict(int)
+    inside: dict[Element, dict[Element, None]] = defaultdict(dict)
+    for (element, text, _), mark in zip(blocks, marked):
+        for e in around(element):
+            held[e] += len(text) * mark
+            inside[e.around][e] = None
+    (root,) = inside[None]
+    while child := next((e for e in inside[root] if e.tag in CONTAINERS and held[e] >= HELD * held[root]), None):
+        root = child
+    return root
 
 
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks joined by an empty line; without text, empty."""
-    blocks = [(e, t) for e, t in text_blocks(page or "") if not e.furniture]
+    blocks = [block for block in text_blocks(page or "") if not block[0].furniture]
     if not blocks:
         return ""
     scores = path_scores(blocks)
     bar = 0.5 * sum(scores) / len(scores)
-    held: dict[int, float] = defaultdict(float)
-    inside: dict[int, dict[int, Element]] = defaultdict(dict)
-    for (element, text), score in zip(blocks, scores):
-        while element:
-            held[id(element)] += len(text) * (score >= bar)
-            if element.around:
-                inside[id(element.around)][id(element)] = element
-            else:
-                root = element
-            element = element.around
-    while child := next((e for k, e in inside[id(root)].items() if e.tag in CONTAINERS and held[k] >= HELD * held[id(root)]), None):
-        root = child
-    kept = []
-    for element, text in blocks:
-        while element and element is not root:
-            element = element.around
-        if element:
-            kept.append(text)
-    return "\n\n".join(kept)
+    held: dict[Element, int] = defaultdict(int)
+    for (element, text, _), score in zip(blocks, scores):
+        for e in around(element):
+            held[e] += len(text) if score >= bar else 0
+    most = max(held.values()) / 2
+    # what stands beside an element that the page itself calls its article is no wrapper of it
+    named = {e for e in held if e.tag in ("article", "main")}
+    wrappers = {e for n in named for e in around(n)}
+    likely = max((e.weight for e in named), default=0)
+    dropped = {e for e, n in held.items() if e.suspect and (n <= most or (e.weight < likely and e not in wrappers and named.isdisjoint(around(e))))}
+    kept = [(block, score >= bar) for block, score in zip(blocks, scores) if dropped.isdisjoint(around(block[0]))]
+    root = article([block for block, _ in kept], [mark for _, mark in kept])
+    return "\n\n".join(text for (element, text, _), _ in kept if root in around(element))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
