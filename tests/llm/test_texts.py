@@ -119,10 +119,22 @@ def test_wrappers_named_like_furniture_keep_their_text(wrapper):
     assert main_text.main_text(page) == "\n\n".join(PARTS)
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_an_article_keeps_all_its_parts(tag):
+    page = f"<body><div><a>Home</a></div><{tag}><h1>Headline</h1><p>Lead</p><div>{BODY * 9}</div><section>End</section></{tag}><div>(c) us</div></body>"
+    assert main_text.main_text(page) == "\n\n".join(["Headline", "Lead", *PARTS * 9, "End"])
+
+
 def test_a_notice_longer_than_the_article_is_left_out():
     assert main_text.main_text(f'<body><div class="ad">{BODY}</div><article><h1>Head</h1><p>Short.</p></article></body>') == "Head\n\nShort."
 
 
+def test_a_long_list_beside_the_marked_text_stays():
+    items = [f"item {k}" for k in range(40)]
+    page = f"<body><div><div>{BODY}</div><div><ul>{''.join(f'<li>{i}' for i in items)}</ul></div></div></body>"
+    assert main_text.main_text(page) == "\n\n".join([*PARTS, *items])
+
+
 @pytest.mark.parametrize("page,text", [(None, ""), ("", ""), ("just text", "just text"), ("<p>a<p>b", "a\n\nb"), ("<nav>x</nav>", ""), ("a < b", "a < b"), ("<p>x" * 3000, "\n\n".join(["x"] * 3000))])
 def test_odd_pages(page, text):
     assert main_text.main_text(page) == text

@@ -40,8 +40,6 @@ FURNITURE_NAMES = frozenset(
     "reply replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 #: Elements whose start ends an open one of the same kind.
 SELF_ENDING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-#: Share of the marked text that a child must hold to be looked into instead of its parent.
-HELD = 0.85
 #: What an element named like furniture leaves of the scores inside it.
 LOWERED = 0.3
 
@@ -119,15 +117,27 @@ def around(element: Element | None) -> Iterator[Element]:
 
 
 def article(blocks: list[tuple[Element, str, bool]], marked: list[bool]) -> Element:
-    """The innermost element that holds nearly all marked text."""
-    held: dict[Element, int] = defaultdict(int)
-    inside: dict[Element, dict[Element, None]] = defaultdict(dict)
-    for (element, text, _), mark in zip(blocks, marked):
+    """The element to go down to without leaving anything of the article behind.
+
+    That is marked text, a headline, text that stands directly in an element
+    below the body, and as much other text outside links as a marked block has.
+    """
+    needed: dict[Element, int] = defaultdict(int)
+    plain: dict[Element, int] = defaultdict(int)
+    inside: dict[Element, set[Element]] = defaultdict(set)
+    direct = set()
+    for (element, text, links), mark in zip(blocks, marked):
+        direct.add(next((e for e in around(element) if e.tag in CONTAINERS), None))
         for e in around(element):
-            held[e] += len(text) * mark
-            inside[e.around][e] = None
+            needed[e] += mark or element.tag == "h1"
+            plain[e] += 0 if links else len(text)
+            inside[e.around].add(e)
+    typical = sum(len(t) for (_, t, _), mark in zip(blocks, marked) if mark) / max(1, sum(marked))
     (root,) = inside[None]
-    while child := next((e for e in inside[root] if e.tag in CONTAINERS and held[e] >= HELD * held[root]), None):
+    while root.tag not in ("article", "main") and (root.tag in ("html", "body") or root not in direct):
+        child = next((e for e in inside[root] if e.tag in CONTAINERS and needed[e] == needed[root]), None)
+        if not child or plain[root] - plain[child] >= typical:
+            break
         root = child
     return root
 
