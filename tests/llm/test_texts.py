@@ -98,6 +98,19 @@ def test_secrets(documents):
     assert masked[2]["text"] is None and masked[4]["text"] == CLEAN and masked[4]["key"] == "mine"
 
 
+@pytest.mark.parametrize("before,key", [("", "zX9qLw3Vt8Kp2Rm7"), ("", "zXkqLwhVtgKpfRmdYbvN"), ("my-live-", "zX9qLw3Vt8Kp2Rm7"),
+                                        ("customer_production_database_", "zX9qLw3Vt8Kp2Rm7Yb4NcD6f"), ("/services/notifications/incoming/production/", "zX9qLw3Vt8Kp2Rm7Yb4NcD6f")])
+def test_short_and_joined_keys_are_hidden(documents, before, key):
+    # made-up credentials
+    masked = secrets.mask_secrets(documents([(1, f"see {before}{key} now")])).first()["text"]
+    assert key not in masked and masked.startswith("see ") and masked.endswith(" now")
+
+
+def test_names_with_separators_are_not_keys(documents):
+    text = "call /services/notifications/incoming or getElementById, internationalisation, 550e8400-e29b-41d4-a716-446655440000"
+    assert secrets.mask_secrets(documents([(1, text)])).first()["text"] == text
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body class="has-sidebar"><header><h1>Site</h1></header>
 <nav><ul><li><a>Home</a><li><a>News, and more.</a></ul></nav><div class="cookie-notice">We use cookies, as all do.</div>
 <div class="content"><h2>Head &amp; line</h2><p>First  <b>part</b>,

@@ -1,9 +1,9 @@
 """Find credentials in texts: known forms by pattern, others by how badly they tokenise.
 
 A tokenizer's vocabulary is made of frequent strings, so language needs few
-tokens for its characters and a random key needs many. Strings that mix letters
-and digits and have few characters per token are reported, unless they are
-digests or identifiers, which look random but open nothing.
+tokens for its characters and a random key needs many. Strings with few
+characters per token are reported, also where separators join them to words,
+unless they are digests or identifiers, which look random but open nothing.
 """
 
 from __future__ import annotations
@@ -23,14 +23,21 @@ KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: A run that could be a key: long, of key characters, with a digit inside.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}")
+#: A run that could be a key or hold one between separators.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}={0,2}")
+#: The parts of a run: UUIDs, and what stands between separators.
+PART = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![A-Za-z0-9])|[A-Za-z0-9+]+={0,2}")
+#: Whole runs are tested from this length on if they have a digit, parts from the other.
+RUN_CHARS, PART_CHARS = 20, 12
 #: Digests by their length in hexadecimal, UUIDs, and plain numbers or dates.
 IDENTIFIER = re.compile(
     r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_-]+)\Z")
 #: English prose has over 4 characters per token, random base64 text under 2.
 LEAST_CHARS_PER_TOKEN = 2.2
+#: The same for parts that are shorter than a run must be, and for letters of one case, as rare words come near random ones.
+LEAST_SHORT, LEAST_ONE_CASE = 1.8, 1.5
+DIGIT, ONE_CASE = re.compile("[0-9]"), re.compile(r"[A-Za-z]?(?:[a-z]+|[A-Z]+)\Z")
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MASK = "[secret]"
 
@@ -53,10 +60,25 @@ def patterned(text: str) -> list[tuple[int, int, int]]:
     return found + [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
 
 
+def key_like(part: str, tokens: tiktoken.Encoding, least: float = LEAST_CHARS_PER_TOKEN) -> bool:
+    """Whether a string without separators has too few characters per token for its length and letters."""
+    if len(part) < PART_CHARS or IDENTIFIER.match(part):
+        return False
+    bar = LEAST_ONE_CASE if ONE_CASE.match(part) else least if len(part) >= RUN_CHARS else min(least, LEAST_SHORT)
+    return len(part) < bar * len(tokens.encode_ordinary(part))
+
+
 def unlike_language(text: str, tokens: tiktoken.Encoding, least: float = LEAST_CHARS_PER_TOKEN) -> list[tuple[int, int, int]]:
-    """(start, kind, end) of strings with too few characters per token."""
-    return [(m.start(), 3, m.end()) for m in CANDIDATE.finditer(text)
-            if not IDENTIFIER.match(m[0]) and len(m[0]) < least * len(tokens.encode_ordinary(m[0]))]
+    """(start, kind, end) of strings with too few characters per token: whole runs, or else their parts."""
+    found = []
+    for run in CANDIDATE.finditer(text):
+        if IDENTIFIER.match(run[0]):
+            continue
+        if len(run[0]) >= RUN_CHARS and DIGIT.search(run[0]) and len(run[0]) < least * len(tokens.encode_ordinary(run[0])):
+            found.append((run.start(), 3, run.end()))
+        else:
+            found += [(m.start(), 3, m.end()) for m in PART.finditer(text, run.start(), run.end()) if key_like(m[0], tokens, least)]
+    return found
 
 
 def joined(spans: list[tuple[int, int, int]]) -> str:
