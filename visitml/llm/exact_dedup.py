@@ -1,10 +1,10 @@
-"""Exact deduplication through an extendible-hash index in shared files.
+"""Exact deduplication through an index of texts in shared files.
 
-The index has one entry for each distinct text. A text's hash names its bucket
-by as many leading bits as that part of the directory needs: where a bucket is
-overfull, the directory doubles there and the bucket splits. Buckets are written
-as files in key order, so a task owns a range of keys and later probes read
-only those. Everything is DataFrame operations.
+The index has one entry for each distinct text, found by grouping, and is
+written in the order of the texts' hashes. Documents are joined with the whole
+index by hash and digest. Each entry also names its bucket in an extendible-hash
+directory, which splits where a bucket is overfull; the join doesn't need it.
+Everything is DataFrame operations.
 """
 
 from __future__ import annotations
