@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitml.llm import bpe, exact_dedup, main_text, near_copies, nearest, packing, quality, secrets, toxicity
+from visitml.llm import bpe, divergence, exact_dedup, main_text, near_copies, nearest, packing, quality, secrets, toxicity
 from visitml.sources.tables import read_table
 
 
@@ -58,3 +58,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which copy of each text stays."""
     return exact_dedup.find_copies(read_table(spark, folder, "documents"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ, and by which terms."""
+    return divergence.audit_sources(read_table(spark, folder, "documents"))

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitml.llm.scratch import stored
+from visitml.llm.text_slices import text_slices
 
 #: Words have at least this many letters and occurrences.
 LEAST_LETTERS, LEAST_COUNT = 6, 5
@@ -37,19 +38,6 @@ LEAST_GRAM, LONGEST_GRAM = 3, 6
 DICTIONARY_GRAMS = 20_000
 #: Grams are taken from so many letters at either end of a word.
 END_LETTERS = 32
-#: Texts are searched in groups of about this many bytes.
-GROUP_BYTES = 1 << 23
-
-
-def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = GROUP_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch after about ``size`` bytes of text; a longer text is a slice of its own."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-    first = 0
-    while first < batch.num_rows:
-        last = int(np.searchsorted(ends, (ends[first - 1] if first else 0) + size, "right"))
-        last = max(last, first + 1)
-        yield batch.slice(first, last - first)
-        first = last
 
 
 def count_runs(texts: pa.Array, least_letters: int = LEAST_LETTERS) -> tuple[pa.Array, np.ndarray]:
