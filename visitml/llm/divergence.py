@@ -149,10 +149,9 @@ def pair_values(uses: DataFrame, groups: DataFrame) -> DataFrame:
 
 def term_values(uses: DataFrame, groups: DataFrame) -> DataFrame:
     """Terms whose share in a source is above that in its whole language: lang, source, item, value."""
-    totals = uses.groupBy("lang").agg((F.sum("n") + F.count(F.lit(1))).alias("lang_total"))
     each = uses.select("lang", F.col("term").alias("item"), F.col("n").alias("lang_n"), F.explode("uses").alias("use")).select(
         "lang", "item", "lang_n", "use.source", "use.n")
-    shares = each.join(groups.select("lang", "source", "total"), ["lang", "source"]).join(totals, "lang").select(
+    shares = each.join(groups.select("lang", "source", "total", "lang_total"), ["lang", "source"]).select(
         "lang", "source", "item", share(F.col("n"), F.col("total")).alias("p"), share(F.col("lang_n"), F.col("lang_total")).alias("q"))
     return shares.filter("p > q").select("lang", "source", "item", gap(F.col("p"), F.col("q")).alias("value"))
 
@@ -173,7 +172,7 @@ def audit_sources(docs: DataFrame, top_terms: int = TOP_TERMS, least_documents:
     uses = stored(term_uses(docs, least_documents), "term-uses")
     known = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source"))).distinct()
     counts = uses.select("lang", F.explode("uses").alias("use")).groupBy("lang", "use.source").agg(F.sum("use.n").alias("n"))
-    terms = uses.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
+    terms = uses.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), (F.sum("n") + F.count(F.lit(1))).alias("lang_total"))
     groups = known.join(counts, ["lang", "source"], "left").join(terms, "lang", "left").fillna(0, ["n", "terms"])
     groups = groups.withColumn("total", F.col("n") + F.col("terms"))
     groups = stored(groups.withColumn("none", F.when(F.col("total") > 0, share(F.lit(0), F.greatest("total", F.lit(1)))).otherwise(1)), "source-groups")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitml.llm import bpe, divergence, exact_dedup, main_text, near_copies, nearest, packing, quality, secrets, toxicity
+from visitml.llm import bpe, divergence, exact_dedup, language_model, main_text, near_copies, nearest, packing, quality, secrets, toxicity
 from visitml.sources.tables import read_table
 
 
@@ -63,3 +63,10 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def source_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How the sources of each language differ, and by which terms."""
     return divergence.audit_sources(read_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability, learned from four fifths of the documents; the rest are held out."""
+    docs, held_out = read_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    scored = language_model.score_documents(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
