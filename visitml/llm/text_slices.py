@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are handled in groups of about this many bytes, which bounds a task's memory.
-GROUP_BYTES = 1 << 23
+GROUP_BYTES = 1 << 22
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = GROUP_BYTES) -> Iterator[pa.RecordBatch]:
