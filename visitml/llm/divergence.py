@@ -27,6 +27,8 @@ from visitml.llm.text_slices import text_slices
 LEAST_DOCUMENTS = 3
 SHARE = 1_000_000_000
 TOP_TERMS = 200
+#: Texts counted together; the more, the fewer rows are shuffled.
+SLICE_BYTES = 1 << 24
 
 #: Letters in lower case and all bytes beyond ASCII make up terms; the rest parts them.
 _TERM_BYTES = bytes(b if b >= 128 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
@@ -92,10 +94,11 @@ def term_uses(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFr
     """The kept terms of each language: lang, term, n, uses (source, n; in order of source)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from map(_count_slice, text_slices(batch))
+            yield from map(_count_slice, text_slices(batch, size=SLICE_BYTES))
 
     counted = collapsed_texts(docs).mapInArrow(count, "lang string, source string, term string, n long, documents long")
-    by_source = counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    # one exchange serves both groupings
+    by_source = counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
     terms = by_source.groupBy("lang", "term").agg(
         F.sum("n").alias("n"), F.sum("documents").alias("documents"), F.sort_array(F.collect_list(F.struct("source", "n"))).alias("uses"))
     return terms.filter(F.col("documents") >= least_documents).drop("documents")
