@@ -30,9 +30,9 @@ from visitml.llm.shingles import text_groups, word_hashes
 SLOT_BITS, ENDING_BITS = 8, 8
 CONTEXTS, ENDINGS = 1 << (SLOT_BITS + ENDING_BITS), 1 << ENDING_BITS
 #: Text for each bucket of words; a bucket is one task's memory.
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 16 << 20
 #: Tokens that are gathered before they are dealt into buckets.
-GROUP_TOKENS = 1_500_000
+GROUP_TOKENS = 1_000_000
 #: Sweeps over all customers, and how many of the last are averaged.
 SWEEPS, SAMPLES = 3, 2
 STRENGTH = 1.0
@@ -196,22 +196,22 @@ class Bucket:
 
     def __init__(self, number: int, words: np.ndarray, sizes: np.ndarray, contexts: np.ndarray, n: np.ndarray) -> None:
         self.draw, self.words, self.contexts, self.n = np.random.default_rng(number), words, contexts, n
-        self.word = np.repeat(np.arange(len(words)), sizes)
-        self.key = (self.word << (SLOT_BITS + ENDING_BITS)) | contexts
+        word = np.repeat(np.arange(len(words)), sizes)
+        self.count = np.bincount(word, n, len(words)).astype(np.int64)
+        self.key = (word << (SLOT_BITS + ENDING_BITS)) | contexts
         shared = self.key >> SLOT_BITS
         heads = _runs(shared)
-        self.parent = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(shared))))
+        self.parent = np.repeat(np.arange(len(heads), dtype=np.int32), np.diff(np.append(heads, len(shared))))
         self.ending_key = shared[heads]
         self.ending, self.ending_word = self.ending_key & (ENDINGS - 1), self.ending_key >> ENDING_BITS
         self.again = np.flatnonzero(n > 1)  # a lone customer always has one table
-        self.count = np.bincount(self.word, n, len(words)).astype(np.int64)
         self.tables = np.ones(len(n), np.int64)
         self._pass_up(np.ones(len(heads), np.int64), np.ones(len(words), np.int64))
 
     @classmethod
     def read(cls, row) -> Bucket:
         return cls(int(row["bucket"]), np.frombuffer(row["words"], np.uint64), np.frombuffer(row["sizes"], np.uint32),
-                   np.frombuffer(row["contexts"], np.uint16).astype(np.int64), np.frombuffer(row["n"], np.int64))
+                   np.frombuffer(row["contexts"], np.uint16), np.frombuffer(row["n"], np.int64))
 
     def _pass_up(self, ending_tables: np.ndarray, root_tables: np.ndarray) -> None:
         self.ending_n = np.bincount(self.parent, self.tables, len(self.ending_key)).astype(np.int64)
@@ -250,8 +250,15 @@ class Bucket:
             np.bincount(self.contexts, self.n, CONTEXTS), np.bincount(self.contexts, self.tables, CONTEXTS), np.bincount(self.ending, self.ending_tables, ENDINGS),
             [len(self.words), self.root_tables.sum()], [(n == 1).sum() for n in levels], [(n == 2).sum() for n in levels]]).astype(np.int64)
 
+    def places(self, words: np.ndarray) -> np.ndarray:
+        """The numbers of words in this bucket; the number of its words stands for unknown ones."""
+        if not len(self.words):
+            return np.zeros(len(words), np.int32)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[at] == words, at, len(self.words)).astype(np.int32)
+
     def chances(self, totals: Totals, word: np.ndarray, context: np.ndarray) -> np.ndarray:
-        """The probability of words (by number; the number of words stands for unknown ones) after contexts."""
+        """The probability of words (numbered as ``places`` does) after contexts."""
         def own(keys: np.ndarray, wanted: np.ndarray, n: np.ndarray, tables: np.ndarray, discount: float) -> np.ndarray:
             if not len(keys):
                 return np.zeros(len(wanted))
@@ -348,22 +355,15 @@ def score_documents(docs: DataFrame, training: Column, sweeps: int = SWEEPS, sam
             number += 1
 
     def score(held: pd.DataFrame, tokens: pd.DataFrame) -> pd.DataFrame:
-        none = np.empty(0, np.int64)
-        bucket = Bucket.read(held.iloc[0]) if len(held) else Bucket(0, none.astype(np.uint64), none, none, none)
-        found = []
-        words = [np.frombuffer(w, np.uint64) for w in tokens["words"]]
-        places = []
-        for own in words:
-            at = np.minimum(np.searchsorted(bucket.words, own), max(len(bucket.words) - 1, 0))
-            places.append(np.where(bucket.words[at] == own, at, len(bucket.words)) if len(bucket.words) else np.zeros(len(own), np.int64))
-        word = [np.repeat(p, np.frombuffer(s, np.uint32)) for p, s in zip(places, tokens["sizes"])]
-        context = [np.frombuffer(c, np.uint16).astype(np.int64) for c in tokens["contexts"]]
-        chance = [np.zeros(len(w)) for w in word]
+        bucket = Bucket.read(held.iloc[0] if len(held) else {"bucket": 0, "words": b"", "sizes": b"", "contexts": b"", "n": b""})
+        word = [np.repeat(bucket.places(np.frombuffer(w, np.uint64)), np.frombuffer(s, np.uint32)) for w, s in zip(tokens["words"], tokens["sizes"])]
+        context = [np.frombuffer(c, np.uint16) for c in tokens["contexts"]]
+        chance, found = [np.zeros(len(w)) for w in word], []
         for k, totals in enumerate(shared.value[:-1]):
             bucket.sweep(totals)
             if k >= sweeps - samples:
                 for total, w, c in zip(chance, word, context):
-                    total += bucket.chances(shared.value[k + 1], w, c) / samples
+                    total += bucket.chances(shared.value[k + 1], w.astype(np.int64), c.astype(np.int64)) / samples
         base = np.log10((np.append(bucket.count, 0) + 0.5) / share)
         for k, (p, w) in enumerate(zip(chance, word)):
             owner = np.frombuffer(tokens["owners"].iloc[k], np.uint16)
