@@ -26,15 +26,17 @@ def design(rows: list[dict], numeric: list[str], categorical: list[str], train:
     return np.column_stack(cols) if cols else np.zeros((len(rows), 0))
 
 
-def newton_fit(X: np.ndarray, y: np.ndarray, iterations: int = 100) -> np.ndarray:
-    """Unpenalised optimum with an intercept in column 0; least squares steps
-    cope with the collinear indicator sets."""
+def newton_fit(X: np.ndarray, y: np.ndarray, iterations: int = 100, l2: float = 0.0) -> np.ndarray:
+    """The optimum of the log loss plus ``l2 / 2`` times the squared weights, with
+    an unpenalised intercept in column 0; least squares steps cope with the
+    collinear indicator sets."""
     Xb = np.column_stack([np.ones(len(y)), X])
-    beta = np.zeros(Xb.shape[1])
+    beta, penalty = np.zeros(Xb.shape[1]), np.full(Xb.shape[1], l2)
+    penalty[0] = 0
     for _ in range(iterations):
         p = 1 / (1 + np.exp(-(Xb @ beta)))
-        H = Xb.T @ (Xb * (p * (1 - p))[:, None])
-        step = np.linalg.lstsq(H, Xb.T @ (y - p), rcond=None)[0]
+        H = Xb.T @ (Xb * (p * (1 - p))[:, None]) + np.diag(penalty)
+        step = np.linalg.lstsq(H, Xb.T @ (y - p) - penalty * beta, rcond=None)[0]
         beta += step
         if np.max(np.abs(step)) < 1e-12:
             break

@@ -81,6 +81,21 @@ def test_trainers_match_numpy(spark):
     assert np.max(np.abs(np.array(got) - probabilities(X, newton_fit(X, y)))) < 1e-6
 
 
+def test_many_values_are_fitted_like_few(spark, monkeypatch):
+    """With few guide weights the other ones are found by Hessian products."""
+    from visitml.operators import training
+
+    draw = np.random.default_rng(8)
+    rows = [(f"v{draw.zipf(1.3) % 500}", float(draw.normal()), int(draw.random() < 0.3)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "c string, x double, y int").repartition(3, "c")
+    dicts = [dict(zip("cxy", r)) for r in rows]
+    X, y = design(dicts, ["x"], ["c"]), np.array([r[2] for r in rows], float)
+    expected = {(r[0], r[1]): p for r, p in zip(rows, probabilities(X, newton_fit(X, y, l2=0.01)))}
+    monkeypatch.setattr(training, "GUIDE_WEIGHTS", 20)
+    for r in predict(fit_converged(df, "y", ["x"], ["c"], l2=0.01), df).collect():
+        assert r["predicted_y_probability"] == pytest.approx(expected[r["c"], r["x"]], abs=1e-6)
+
+
 def test_stored_model_reloads_and_scores_the_same(spark):
     _, df = mixed_rows(spark)
     model = fit_fixed_step(df, "y", ["x"], ["c", "m"], steps=3, rate=0.5)
@@ -122,7 +137,7 @@ def _numpy_grades(data_dir):
     X = design(rich_tr, S.RICH_NUMERIC, S.RICH_CATEGORIES)
     Xt = design(rich_te, S.RICH_NUMERIC, S.RICH_CATEGORIES, rich_tr)
     y, yt = np.array([r[L] for r in rich_tr], float), np.array([r[L] for r in rich_te])
-    out["rich"] = auc(yt, probabilities(Xt, newton_fit(X, y)))
+    out["rich"] = auc(yt, probabilities(Xt, newton_fit(X, y, l2=RB.RICH_PENALTY)))
     out["fixed"] = auc(yt, probabilities(Xt, fixed_steps(X, y, 20, 1.0)))
     return out
 
@@ -133,7 +148,7 @@ def test_return_buyer_grades_match_numpy(spark, sf001):
     rich = RB.return_rich_model_grade(spark, sf001).first()
     fixed = RB.return_rich_fixed_step_grade(spark, sf001).first()
     assert basic["roc_auc"] == pytest.approx(expected["basic"], abs=1e-6)
-    assert rich["roc_auc"] == pytest.approx(expected["rich"], abs=0.005)
+    assert rich["roc_auc"] == pytest.approx(expected["rich"], abs=1e-6)
     assert fixed["roc_auc"] == pytest.approx(expected["fixed"], abs=1e-6)
     assert basic["model_quality"] == grade_value(basic["roc_auc"])
 
@@ -254,14 +269,14 @@ def test_return_buyer_scores_match_newton(spark, sf001):
     train = rows(S.FIRST_VISIT_RICH_SQL.replace("'-' ||", ""))
     score = rows(S.FIRST_VISIT_RICH_SQL.replace("'20160801' AND '20170430'", "'20170701' AND '20170801'"))
     X = design(train, S.RICH_NUMERIC, S.RICH_CATEGORIES)
-    beta = newton_fit(X, np.array([r[S.LABEL] for r in train], float))
+    beta = newton_fit(X, np.array([r[S.LABEL] for r in train], float), l2=RB.RICH_PENALTY)
     p = probabilities(design(score, S.RICH_NUMERIC, S.RICH_CATEGORIES, train), beta)
     expected = {tuple(r[c] for c in S.RICH_COLUMNS): q for r, q in zip(score, p)}
     got = RB.return_buyer_scoring(spark, sf001).collect()
     assert len(got) == len(expected)
     for r in got:
         key = tuple(r[c] for c in S.RICH_COLUMNS)
-        assert r["predicted_will_buy_on_return_visit_probability"] == pytest.approx(expected[key], abs=1e-3)
+        assert r["predicted_will_buy_on_return_visit_probability"] == pytest.approx(expected[key], abs=1e-6)
 
 
 def test_purchase_rankings_of_a_model_that_predicts_buyers(spark):

@@ -44,8 +44,10 @@ def test_top_k_is_a_take_ordered(spark, sf001):
 def test_scoring_has_no_python_and_no_shuffle(spark, sf001):
     rows = S.purchase_rows(read_sessions(spark, sf001), "20170101", "20170131")
     model = fit_fixed_step(rows, "label", ["pageviews"], ["os", "is_mobile", "country"], steps=1, rate=0.1)
-    text = plan(predict(model, rows))
-    assert "Python" not in text and "Exchange" not in text
+    scored = predict(model, rows)
+    scored.collect()  # the plan that ran
+    text = plan(scored)
+    assert "Python" not in text and "Exchange" not in text.replace("BroadcastExchange", "")
     assert "[codegen id" in text
 
 

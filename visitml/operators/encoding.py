@@ -7,8 +7,9 @@
   value never seen in training gives all zeros.
 
 The encoding is learned with two aggregations: one global pass for the
-numeric moments and one grouped count of (feature, value) pairs. Only the
-vocabulary returns to the driver; it is the size of the model itself.
+numeric moments and one grouped count of (feature, value) pairs. The values
+stay a table, the vocabulary, which numbers them; rows are joined with it to
+be encoded, so no value has to come to the driver.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from visitml.sources.working import written
+
 
 @dataclass
 class NumericStats:
@@ -30,8 +33,12 @@ class NumericStats:
 
 @dataclass
 class Encoding:
+    """``vocabulary`` has one row per category value: feature, value, rows and
+    its number from 0 below ``values``. It is None without categories."""
+
     numeric: dict[str, NumericStats] = field(default_factory=dict)
-    categories: dict[str, list[tuple[str | None, int]]] = field(default_factory=dict)
+    vocabulary: DataFrame | None = None
+    values: int = 0
     rows: int = 0
 
 
@@ -69,22 +76,52 @@ def learn_encoding(df: DataFrame, numeric: list[str], categorical: list[str]) ->
                           for name in categorical])
         counts = (df.select(F.explode(pairs).alias("p")).select("p.*")
                     .groupBy("feature", "value").agg(F.count(F.lit(1)).alias("rows")))
-        by_feature: dict[str, list[tuple[str | None, int]]] = {name: [] for name in categorical}
-        for row in counts.toLocalIterator():
-            by_feature[row["feature"]].append((row["value"], int(row["rows"])))
-        for name in categorical:
-            by_feature[name].sort(key=lambda vc: (vc[0] is not None, vc[0] or ""))
-        enc.categories = by_feature
+        enc.vocabulary, enc.values = numbered(counts)
     return enc
 
 
+def numbered(values: DataFrame) -> tuple[DataFrame, int]:
+    """Add a ``number`` from 0 without gaps to every row, and count the rows.
+
+    Rows are first numbered within the partition that writes them; then only
+    the partitions' sizes are needed to put them one behind the other.
+    """
+    placed = written(values.withColumn("_place", F.monotonically_increasing_id()), "vocabulary")
+    part = F.shiftright("_place", 33).cast("int")
+    sizes = {row["part"]: row["n"] for row in placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    before, total = [], 0
+    for k in range(max(sizes, default=-1) + 1):
+        before.append(total)
+        total += sizes.get(k, 0)
+    starts = F.lit(before or [0])
+    number = F.element_at(starts, part + 1) + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.withColumn("number", number.cast("long")).drop("_place"), total
+
+
+def join_values(df: DataFrame, values: DataFrame, features: list[str], column: str) -> tuple[DataFrame, list[Column]]:
+    """Look up ``column`` of a table of category values for each feature of every row.
+
+    Returns the rows with further columns and, in the features' order, the
+    columns that hold the findings; values that the table lacks give NULL. Small
+    tables are broadcast by their known size, large ones are joined by shuffling.
+    """
+    found = []
+    for k, name in enumerate(features):
+        own = values.where(F.col("feature") == name).select(F.col("value").alias(f"_value{k}"), F.col(column).alias(f"_found{k}"))
+        df = df.join(own, category_text(df, name).eqNullSafe(F.col(f"_value{k}")), "left").drop(f"_value{k}")
+        found.append(F.col(f"_found{k}"))
+    return df, found
+
+
 def encoding_table(spark, enc: Encoding) -> DataFrame:
     """The encoding as rows: feature, value, rows, mean, deviation."""
     rows = [(name, None, s.rows, s.mean, s.deviation) for name, s in enc.numeric.items()]
-    for name, values in enc.categories.items():
-        rows += [(name, value, count, None, None) for value, count in values]
     schema = "feature string, value string, rows bigint, mean double, deviation double"
-    return spark.createDataFrame(rows, schema)
+    table = spark.createDataFrame(rows, schema)
+    if enc.vocabulary is None:
+        return table
+    nothing = F.lit(None).cast("double")
+    return table.unionByName(enc.vocabulary.select("feature", "value", "rows", nothing.alias("mean"), nothing.alias("deviation")))
 
 
 def standardized(name: str, mean: float | None, deviation: float | None) -> Column:

@@ -1,11 +1,12 @@
 """Logistic models: one form for every trainer, stored as a table of weights,
-and scored with column expressions.
+and scored by joining rows with it.
 
 A model is an intercept, one weight per numeric feature (with the training
-mean and deviation that standardise it) and one weight per training value of
-each categorical feature. Scoring is a projection: the weights become
-literals of the plan, so a scored DataFrame has no join, no shuffle and no
-Python step, and it stays inside whole-stage code generation.
+mean and deviation that standardise it) and a table with one weight per training
+value of each categorical feature. That table can be as large as the values
+are many, so it stays a table: scoring joins every categorical feature with
+its weights. Spark sends a small table to the rows, without a shuffle, and all
+else is one projection without Python.
 """
 
 from __future__ import annotations
@@ -13,11 +14,11 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from visitml.operators.encoding import category_text, standardized
+from visitml.operators.encoding import join_values, standardized
 from visitml.sources.catalog import open_table, publish_table
 
 INTERCEPT = "(intercept)"
@@ -33,54 +34,39 @@ class NumericWeight:
 
 @dataclass
 class LogisticModel:
+    """``weights`` has feature, value and weight of every category value."""
+
     label: str
     intercept: float = 0.0
     numeric: list[NumericWeight] = field(default_factory=list)
-    categories: dict[str, list[tuple[str | None, float]]] = field(default_factory=dict)
+    categorical: list[str] = field(default_factory=list)
+    weights: DataFrame | None = None
     options: dict = field(default_factory=dict)
 
     @property
     def features(self) -> list[str]:
-        return [w.name for w in self.numeric] + list(self.categories)
-
-    def logit(self, df: DataFrame) -> Column:
-        """``b + w.x`` for the rows of ``df``; features are bound by name, and a
-        missing feature column is an error."""
-        missing = [name for name in self.features if name not in df.columns]
-        if missing:
-            raise ValueError(f"input lacks the model features {missing}")
-        terms = [F.lit(float(self.intercept))]
-        for w in self.numeric:
-            if w.weight:
-                terms.append(F.lit(float(w.weight)) * standardized(w.name, w.mean, w.deviation))
-        for name, values in self.categories.items():
-            terms.append(_category_weight(category_text(df, name), values))
-        total = terms[0]
-        for t in terms[1:]:
-            total = total + t
-        return total
-
-    def probability(self, df: DataFrame) -> Column:
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.logit(df)))
-
-
-def _category_weight(value: Column, values: list[tuple[str | None, float]]) -> Column:
-    """The weight of a value; NULL has its own weight and unseen values give 0."""
-    known = [(v, w) for v, w in values if v is not None]
-    null_weight = next((w for v, w in values if v is None), 0.0)
-    if known:
-        lookup = F.map_from_arrays(F.lit([v for v, _ in known]), F.lit([float(w) for _, w in known]))
-        found = F.coalesce(F.try_element_at(lookup, value), F.lit(0.0))
-    else:
-        found = F.lit(0.0)
-    return F.when(value.isNull(), F.lit(float(null_weight))).otherwise(found)
+        return [w.name for w in self.numeric] + self.categorical
 
 
 def predict(model: LogisticModel, df: DataFrame, threshold: float = 0.5) -> DataFrame:
     """All input columns, then ``predicted_<label>`` (1 when the probability is
-    above ``threshold``) and ``predicted_<label>_probability``."""
+    above ``threshold``) and ``predicted_<label>_probability``.
+
+    Features are bound by name, and a missing feature column is an error. NULL
+    is a category value like others; values unseen in training add nothing.
+    """
+    missing = [name for name in model.features if name not in df.columns]
+    if missing:
+        raise ValueError(f"input lacks the model features {missing}")
+    logit = F.lit(float(model.intercept))
+    for w in model.numeric:
+        if w.weight:
+            logit = logit + F.lit(float(w.weight)) * standardized(w.name, w.mean, w.deviation)
+    rows, found = join_values(df, model.weights, model.categorical, "weight") if model.categorical else (df, [])
+    for weight in found:
+        logit = logit + F.coalesce(weight, F.lit(0.0))
     p = f"predicted_{model.label}_probability"
-    scored = df.withColumn(p, model.probability(df))
+    scored = rows.withColumn(p, F.lit(1.0) / (F.lit(1.0) + F.exp(-logit)))
     return scored.withColumn(f"predicted_{model.label}",
                              F.when(F.col(p) > F.lit(threshold), 1).otherwise(0).cast("bigint")).select(
         *df.columns, f"predicted_{model.label}", p)
@@ -94,18 +80,19 @@ MODEL_SCHEMA = T.StructType([
 ])
 
 
-def model_rows(model: LogisticModel) -> list[tuple]:
-    opts = json.dumps(model.options, sort_keys=True)
+def model_table(spark: SparkSession, model: LogisticModel) -> DataFrame:
+    """The model as rows: its intercept, its numeric weights, and a row per category value."""
+    opts = json.dumps(model.options | {"features": model.features}, sort_keys=True)
     rows = [(INTERCEPT, "intercept", None, float(model.intercept), None, None, model.label, opts)]
     rows += [(w.name, "numeric", None, float(w.weight), w.mean, w.deviation, model.label, opts)
              for w in model.numeric]
-    for name, values in model.categories.items():
-        rows += [(name, "category", v, float(w), None, None, model.label, opts) for v, w in values]
-    return rows
-
-
-def model_table(spark: SparkSession, model: LogisticModel) -> DataFrame:
-    return spark.createDataFrame(model_rows(model), MODEL_SCHEMA)
+    table = spark.createDataFrame(rows, MODEL_SCHEMA).coalesce(1)
+    if not model.categorical:
+        return table
+    values = model.weights.select(
+        "feature", F.lit("category").alias("kind"), "value", "weight", *(F.lit(None).cast("double").alias(c) for c in ("mean", "deviation")),
+        F.lit(model.label).alias("label"), F.lit(None).cast("string").alias("options"))
+    return table.unionByName(values)
 
 
 def weights_view(table: DataFrame) -> DataFrame:
@@ -113,22 +100,18 @@ def weights_view(table: DataFrame) -> DataFrame:
     return table.select("feature", "value", "weight", "mean", "deviation")
 
 
-def model_from_rows(rows: list) -> LogisticModel:
+def model_from_table(table: DataFrame) -> LogisticModel:
+    """Only the intercept and the numeric weights are read here; the rest stays a table."""
+    rows = table.where("kind <> 'category'").collect()
     if not rows:
         raise ValueError("empty model table")
-    model = LogisticModel(label=rows[0]["label"], options=json.loads(rows[0]["options"] or "{}"))
-    for r in rows:
-        if r["kind"] == "intercept":
-            model.intercept = r["weight"]
-        elif r["kind"] == "numeric":
-            model.numeric.append(NumericWeight(r["feature"], r["weight"], r["mean"], r["deviation"]))
-    order = json.loads(rows[0]["options"] or "{}").get("features")
-    numeric_order = {n: i for i, n in enumerate(order or [])}
-    model.numeric.sort(key=lambda w: numeric_order.get(w.name, len(numeric_order)))
-    for r in rows:
-        if r["kind"] == "category":
-            model.categories.setdefault(r["feature"], []).append((r["value"], r["weight"]))
-    return model
+    options = json.loads(rows[0]["options"] or "{}")
+    numeric = {r["feature"]: NumericWeight(r["feature"], r["weight"], r["mean"], r["deviation"]) for r in rows if r["kind"] == "numeric"}
+    features = options.get("features", list(numeric))
+    return LogisticModel(
+        label=rows[0]["label"], intercept=next(r["weight"] for r in rows if r["kind"] == "intercept"),
+        numeric=[numeric[name] for name in features if name in numeric], categorical=[name for name in features if name not in numeric],
+        weights=table.where("kind = 'category'").select("feature", "value", "weight"), options=options)
 
 
 def store_model(spark: SparkSession, model: LogisticModel, dataset: str, name: str) -> DataFrame:
@@ -137,12 +120,12 @@ def store_model(spark: SparkSession, model: LogisticModel, dataset: str, name: s
     Call it only once training has returned: the earlier model stays current
     until the new table is completely written.
     """
-    return publish_table(model_table(spark, model).coalesce(1), dataset, name)
+    return publish_table(model_table(spark, model), dataset, name)
 
 
 def load_model(spark: SparkSession, dataset: str, name: str) -> LogisticModel | None:
-    """The stored model, or None. The weight table is as small as the model."""
+    """The stored model, or None."""
     table = open_table(spark, dataset, name)
     if table is None:
         return None
-    return model_from_rows(table.collect())
+    return model_from_table(table)

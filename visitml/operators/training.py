@@ -1,38 +1,47 @@
 """Binary logistic regression trainers.
 
-Both minimise ``(sum of log loss + l1 |w|_1 + (l2 / 2) |w|^2) / n`` over the
-encoded features, with an unpenalised intercept; both return a
-``LogisticModel``, so storage and scoring are shared.
+Both minimise ``sum of log loss + l1 |w|_1 + (l2 / 2) |w|^2`` over the encoded
+features, with an unpenalised intercept; both return a ``LogisticModel``, so
+storage and scoring are shared.
+
+Training rows are encoded once, by a join with the vocabulary of category
+values, and cached as blocks of NumPy arrays. Every step is one pass over the
+blocks: each task adds up its rows' parts as a few array operations, Spark adds
+up the tasks', and one sum for each weight reaches the driver.
 
 ``fit_fixed_step`` runs a given number of proximal gradient steps with a
-constant learning rate, starting from zero. Each step is one distributed
-aggregation over the cached training rows: every row contributes its
-residual to the intercept, its residual times each standardised numeric
-feature, and its residual to the indicator of each of its category values.
-The partial aggregate leaves one value per model parameter per task, and
-only that gradient reaches the driver.
-
-``fit_converged`` runs to the optimum by Newton steps, each one distributed
-aggregation of gradient and Hessian, or with MLlib's L-BFGS logistic
-regression on the same encoding.
+constant learning rate, starting from zero. ``fit_converged`` runs to the optimum
+by Newton steps, which it finds with products of the Hessian and a vector, so
+the Hessian itself is never built, however many weights there are.
 """
 
 from __future__ import annotations
 
 import logging
-import math
+import sys
+from collections.abc import Callable, Iterator
 
-from pyspark import StorageLevel
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitml.operators.encoding import Encoding, category_text, learn_encoding, standardized
+from visitml.operators.encoding import Encoding, join_values, learn_encoding, standardized
 from visitml.operators.model import LogisticModel, NumericWeight
+from visitml.sources.working import written
 
 log = logging.getLogger(__name__)
+# The code that runs inside tasks travels with them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+#: The weights with the most rows whose part of the Hessian is computed whole, to
+#: guide the search for the others.
+GUIDE_WEIGHTS = 256
 
 
-def _checked_rows(df: DataFrame, label: str) -> tuple[DataFrame, int, int]:
+def _checked_rows(df: DataFrame, label: str) -> tuple[DataFrame, int]:
     """Rows with a label, which must be 0 or 1 and take both values. The rows
     are cached for the passes that learn the encoding; callers release them."""
     rows = df.where(F.col(label).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
@@ -48,32 +57,121 @@ def _checked_rows(df: DataFrame, label: str) -> tuple[DataFrame, int, int]:
         raise ValueError(f"{bad} training labels are neither 0 nor 1")
     if pos in (0, n):
         raise ValueError("training rows hold a single class")
-    return rows, n, pos
-
-
-def _encoded(df: DataFrame, label: str, enc: Encoding, numeric: list[str],
-             categorical: list[str]) -> tuple[DataFrame, list[tuple[str, str | None]]]:
-    """y, standardised numerics z0.., and one global indicator index c0.. per
-    categorical feature (-1 when the value is unseen)."""
-    index: list[tuple[str, str | None]] = []
-    cols = [F.col(label).cast("double").alias("y")]
-    for j, name in enumerate(numeric):
-        s = enc.numeric[name]
-        cols.append(standardized(name, s.mean, s.deviation).alias(f"z{j}"))
-    for k, name in enumerate(categorical):
-        values = enc.categories[name]
-        offset = len(index)
-        index += [(name, v) for v, _ in values]
-        known = [(v, offset + i) for i, (v, _) in enumerate(values) if v is not None]
-        null_idx = next((offset + i for i, (v, _) in enumerate(values) if v is None), -1)
-        text = category_text(df, name)
-        if known:
-            lookup = F.map_from_arrays(F.lit([v for v, _ in known]), F.lit([i for _, i in known]))
-            found = F.coalesce(F.try_element_at(lookup, text), F.lit(-1))
-        else:
-            found = F.lit(-1)
-        cols.append(F.when(text.isNull(), F.lit(null_idx)).otherwise(found).cast("int").alias(f"c{k}"))
-    return df.select(*cols), index
+    return rows, n
+
+
+class Rows:
+    """A block of encoded rows: labels, numeric features and, for each categorical
+    feature, the number of the value's weight (0 stands for none).
+
+    Weights are in this order: intercept, numeric features, category values.
+    """
+
+    def __init__(self, block: dict, numeric: int, categorical: int, weights: int) -> None:
+        self.y, self.weights, self.first = np.frombuffer(block["y"]), weights, 1 + numeric
+        self.z = np.frombuffer(block["z"]).reshape(len(self.y), numeric)
+        self.c = np.frombuffer(block["c"], np.int64).reshape(len(self.y), categorical)
+
+    def times(self, w: np.ndarray) -> np.ndarray:
+        """Each row's features times the weights, added up."""
+        held = np.concatenate([[0.0], w[1:]])  # number 0 adds nothing
+        return w[0] + self.z @ w[1:self.first] + held[self.c].sum(1)
+
+    def gathered(self, r: np.ndarray, square: bool = False) -> np.ndarray:
+        """For each weight, ``r`` times the (squared) feature, added up over the rows."""
+        out = np.zeros(self.weights)
+        for k in range(self.c.shape[1]):
+            out += np.bincount(self.c[:, k], r, self.weights)
+        out[0] = r.sum()
+        out[1:self.first] = r @ (self.z ** 2 if square else self.z)
+        return out
+
+    def columns(self, chosen: np.ndarray) -> np.ndarray:
+        """The features of some weights, row by row."""
+        place = np.full(self.weights, len(chosen))
+        place[chosen] = np.arange(len(chosen))
+        out = np.zeros((len(self.y), len(chosen) + 1))
+        for k in range(self.c.shape[1]):
+            out[np.arange(len(self.y)), np.where(self.c[:, k] > 0, place[self.c[:, k]], len(chosen))] = 1
+        out[:, place[0]] = 1
+        out[:, place[1:self.first]] = self.z
+        return out[:, :-1]
+
+
+class TrainingBlocks:
+    """Cached blocks of encoded rows, and sums over all of them."""
+
+    def __init__(self, df: DataFrame, label: str, numeric: list[str], categorical: list[str], partitions: int | None = None) -> None:
+        rows, self.n = _checked_rows(df, label)
+        self.label, self.numeric, self.categorical = label, numeric, categorical
+        self.encoding: Encoding = learn_encoding(rows, numeric, categorical)
+        first = 1 + len(numeric)
+        self.weights = first + self.encoding.values
+        self.shape = len(numeric), len(categorical), self.weights
+        encoded, found = join_values(rows, self.encoding.vocabulary, categorical, "number") if categorical else (rows, [])
+        stats = [self.encoding.numeric[name] for name in numeric]
+        encoded = encoded.select(F.col(label).cast("double").alias("y"),
+                                 *(standardized(name, s.mean, s.deviation).alias(f"z{j}") for j, (name, s) in enumerate(zip(numeric, stats))),
+                                 *(F.coalesce(c + first, F.lit(0)).cast("long").alias(f"c{k}") for k, c in enumerate(found)))
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                held = {"y": [], "z": [], "c": []}
+                for name, column in zip(batch.schema.names, batch.columns):
+                    held[name[0]].append(column.to_numpy(zero_copy_only=False))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([np.column_stack(x).tobytes() if x else b""], pa.binary()) for x in held.values()], list(held))
+
+        if partitions:
+            encoded = encoded.repartition(partitions)
+        self.blocks = encoded.mapInArrow(pack, "y binary, z binary, c binary").persist(StorageLevel.MEMORY_AND_DISK)
+        self.blocks.count()
+        rows.unpersist()
+
+    def release(self) -> None:
+        self.blocks.unpersist()
+
+    def total(self, part: Callable[[Rows], np.ndarray], size: int) -> np.ndarray:
+        """``part`` of every block, added up."""
+        shape = self.shape
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(size)
+            for batch in batches:
+                for block in batch.to_pylist():
+                    total += part(Rows(block, *shape))
+            held = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["place", "total"])
+
+        summed = self.blocks.mapInArrow(add_up, "place long, total double").groupBy("place").agg(F.sum("total").alias("total")).toArrow()
+        out = np.zeros(size)
+        out[summed["place"].to_numpy()] = summed["total"].to_numpy()
+        return out
+
+    def most_used(self, most: int) -> np.ndarray:
+        """The intercept, the numeric features and the values with the most rows, up to ``most`` weights."""
+        first = 1 + len(self.numeric)
+        if self.encoding.vocabulary is None or most <= first:
+            return np.arange(first)
+        top = self.encoding.vocabulary.orderBy(F.desc("rows"), "number").limit(most - first).select("number").collect()
+        return np.concatenate([np.arange(first), np.sort([first + r["number"] for r in top]).astype(np.int64)])
+
+    def model(self, w: np.ndarray, options: dict) -> LogisticModel:
+        """The model with these weights; those of category values become a table."""
+        first, spark = 1 + len(self.numeric), self.blocks.sparkSession
+        model = LogisticModel(self.label, float(w[0]), categorical=list(self.categorical),
+                              options={**options, "rows": self.n})
+        for name, weight in zip(self.numeric, w[1:first]):
+            s = self.encoding.numeric[name]
+            model.numeric.append(NumericWeight(name, float(weight), s.mean, s.deviation))
+        if self.categorical:
+            weights = spark.createDataFrame(pd.DataFrame({"number": np.arange(len(w) - first), "weight": w[first:]}), "number long, weight double")
+            model.weights = written(self.encoding.vocabulary.join(weights, "number").select("feature", "value", "weight"), "weights")
+        return model
+
+
+def _chance(logit: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(logit, -700, 700)))
 
 
 def fit_fixed_step(df: DataFrame, label: str, numeric: list[str], categorical: list[str],
@@ -84,219 +182,120 @@ def fit_fixed_step(df: DataFrame, label: str, numeric: list[str], categorical: l
     ``r = sigmoid(Xw + b) - y``; ``u = w - rate (X'r + l2 w) / n``;
     ``w = sign(u) max(|u| - rate l1 / n, 0)``; ``b = b - rate mean(r)``.
     """
-    rows, n, _ = _checked_rows(df, label)
-    enc = learn_encoding(rows, numeric, categorical)
-    encoded, index = _encoded(rows, label, enc, numeric, categorical)
-    if partitions:
-        encoded = encoded.repartition(partitions)
-    encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
-    encoded.count()
-    rows.unpersist()
+    rows = TrainingBlocks(df, label, numeric, categorical, partitions)
     try:
-        v, j = len(index), len(numeric)
-        w_cat = [0.0] * v
-        w_num = [0.0] * j
-        b = 0.0
+        w = np.zeros(rows.weights)
         for _ in range(steps):
-            grad_b, grad_num, grad_cat = _gradient(encoded, b, w_num, w_cat, len(categorical))
-            new_num = [_prox(w - rate * (g + l2 * w) / n, rate * l1 / n) for w, g in zip(w_num, grad_num)]
-            new_cat = [_prox(w - rate * (grad_cat.get(i, 0.0) + l2 * w) / n, rate * l1 / n)
-                       for i, w in enumerate(w_cat)]
-            b = b - rate * grad_b / n
-            w_num, w_cat = new_num, new_cat
+            def gradient(block: Rows, w: np.ndarray = w) -> np.ndarray:
+                return block.gathered(_chance(block.times(w)) - block.y)
+
+            g = rows.total(gradient, rows.weights)
+            u = w - rate * (g + l2 * w) / rows.n
+            b = w[0] - rate * g[0] / rows.n
+            w = np.sign(u) * np.maximum(np.abs(u) - rate * l1 / rows.n, 0)
+            w[0] = b
+        return rows.model(w, {"trainer": "fixed_step", "steps": steps, "rate": rate, "l1": l1, "l2": l2})
     finally:
-        encoded.unpersist()
-    opts = {"trainer": "fixed_step", "steps": steps, "rate": rate, "l1": l1, "l2": l2, "rows": n,
-            "features": list(numeric) + list(categorical)}
-    return _assemble(label, enc, numeric, categorical, b, w_num, w_cat, index, opts)
-
-
-def _prox(u: float, shrink: float) -> float:
-    return math.copysign(max(abs(u) - shrink, 0.0), u) if shrink else u
-
-
-def _gradient(encoded: DataFrame, b: float, w_num: list[float], w_cat: list[float],
-              n_cat: int) -> tuple[float, list[float], dict[int, float]]:
-    """One pass: sum of residuals, residual-weighted numerics and residual sums
-    per category indicator, as one grouped aggregate keyed by parameter."""
-    logit = F.lit(b)
-    for j, w in enumerate(w_num):
-        logit = logit + F.lit(w) * F.col(f"z{j}")
-    if n_cat:
-        weights = F.lit(w_cat) if w_cat else F.array().cast("array<double>")
-        for k in range(n_cat):
-            c = F.col(f"c{k}")
-            logit = logit + F.when(c >= 0, F.element_at(weights, c + 1)).otherwise(F.lit(0.0))
-    r = F.lit(1.0) / (F.lit(1.0) + F.exp(-logit)) - F.col("y")
-    parts = [F.struct(F.lit(-1).alias("i"), F.col("_r").alias("g"))]
-    parts += [F.struct(F.lit(-2 - j).alias("i"), (F.col("_r") * F.col(f"z{j}")).alias("g"))
-              for j in range(len(w_num))]
-    parts += [F.struct(F.when(F.col(f"c{k}") >= 0, F.col(f"c{k}")).alias("i"), F.col("_r").alias("g"))
-              for k in range(n_cat)]
-    sums = (encoded.withColumn("_r", r)
-                   .select(F.explode(F.array(*parts)).alias("p"))
-                   .where(F.col("p.i").isNotNull())
-                   .groupBy(F.col("p.i").alias("i")).agg(F.sum("p.g").alias("g"))
-                   .collect())
-    grad = {int(row["i"]): float(row["g"]) for row in sums}
-    grad_b = grad.get(-1, 0.0)
-    grad_num = [grad.get(-2 - j, 0.0) for j in range(len(w_num))]
-    grad_cat = {i: g for i, g in grad.items() if i >= 0}
-    return grad_b, grad_num, grad_cat
-
-
-def _assemble(label, enc, numeric, categorical, b, w_num, w_cat, index, opts) -> LogisticModel:
-    model = LogisticModel(label=label, intercept=b, options=opts)
-    for name, w in zip(numeric, w_num):
-        s = enc.numeric[name]
-        model.numeric.append(NumericWeight(name, w, s.mean, s.deviation))
-    for name in categorical:
-        model.categories[name] = []
-    for (name, value), w in zip(index, w_cat):
-        model.categories[name].append((value, w))
-    return model
-
-
-def fit_converged(df: DataFrame, label: str, numeric: list[str], categorical: list[str],
-                  max_iter: int = 100, tol: float = 1e-12, solver: str = "auto") -> LogisticModel:
-    """Unpenalised logistic regression run to its optimum.
-
-    ``solver="newton"`` takes Newton steps until the largest
-    change of a parameter is below ``tol``. Each step is one distributed
-    aggregation of the gradient and of the Hessian ``X'WX``; every row adds
-    only the pairs of its own non-zero features (intercept, numerics and one
-    indicator per category), so the aggregate has one group per non-zero
-    Hessian entry. The step itself is a least-squares solve on the driver,
-    whose size is the number of model parameters; it copes with the full,
-    hence collinear, indicator sets. ``solver="lbfgs"`` uses MLlib instead,
-    whose steps need only the gradient; ``"auto"`` (the default) takes Newton
-    steps up to ``MAX_NEWTON_PARAMETERS`` parameters and L-BFGS beyond.
-    """
-    if solver not in ("newton", "lbfgs", "auto"):
-        raise ValueError(f"unknown solver {solver!r}")
-    if solver == "lbfgs":
-        return _fit_lbfgs(df, label, numeric, categorical, max_iter=max(max_iter, 300), tol=1e-10)
-    import numpy as np
-
-    rows, n, _ = _checked_rows(df, label)
-    enc = learn_encoding(rows, numeric, categorical)
-    encoded, index = _encoded(rows, label, enc, numeric, categorical)
-    j, k = len(numeric), len(categorical)
-    size = 1 + j + len(index)
-    if size > MAX_NEWTON_PARAMETERS:
-        rows.unpersist()
-        if solver == "auto":
-            return _fit_lbfgs(df, label, numeric, categorical, max_iter=max(max_iter, 300), tol=1e-10)
-        raise ValueError(f"{size} parameters are too many for Newton steps; use solver='lbfgs'")
-    terms = _newton_terms(encoded, j, k).persist(StorageLevel.MEMORY_AND_DISK)
-    terms.count()
-    rows.unpersist()
-    beta = np.zeros(size)
-    iterations, converged = 0, False
-    try:
-        for iterations in range(1, max_iter + 1):
-            grad, hess = _newton_sums(terms, beta, size)
-            step = np.linalg.lstsq(hess, grad, rcond=None)[0]
-            beta = beta + step
-            converged = float(np.max(np.abs(step))) < tol
-            if converged:
+        rows.release()
+
+
+class Optimum:
+    """Newton's method on the penalised log loss of training blocks."""
+
+    def __init__(self, rows: TrainingBlocks, l2: float) -> None:
+        self.rows, self.penalty = rows, np.full(rows.weights, float(l2))
+        self.penalty[0] = 0
+        self.guide = rows.most_used(GUIDE_WEIGHTS)
+
+    def look(self, w: np.ndarray) -> None:
+        """Loss, gradient and what guides the search, at ``w``, in one pass."""
+        size, guide = self.rows.weights, self.guide
+
+        def part(block: Rows) -> np.ndarray:
+            logit = block.times(w)
+            p = _chance(logit)
+            held = block.columns(guide)
+            q = p * (1 - p)
+            loss = (np.logaddexp(0, logit) - block.y * logit).sum()
+            return np.concatenate([[loss], block.gathered(p - block.y), block.gathered(q, square=True), (held.T @ (held * q[:, None])).ravel()])
+
+        sums = self.rows.total(part, 1 + 2 * size + len(guide) ** 2)
+        self.w, self.loss = w, sums[0] + (self.penalty * w * w).sum() / 2
+        self.gradient = sums[1:1 + size] + self.penalty * w
+        self.diagonal = np.maximum(sums[1 + size:1 + 2 * size] + self.penalty, 1e-12)
+        whole = sums[1 + 2 * size:].reshape(len(guide), -1) + np.diag(self.penalty[guide])
+        self.inverse = np.linalg.pinv(whole, rcond=1e-13, hermitian=True)  # values of one feature depend on each other
+
+    def guided(self, r: np.ndarray) -> np.ndarray:
+        """About the solution of ``Hessian x = r``: exact if all weights are guides."""
+        out = r / self.diagonal
+        out[self.guide] = self.inverse @ r[self.guide]
+        return out
+
+    def curved(self, d: np.ndarray) -> np.ndarray:
+        """The Hessian times ``d``."""
+        w = self.w
+
+        def part(block: Rows) -> np.ndarray:
+            p = _chance(block.times(w))
+            return block.gathered(p * (1 - p) * block.times(d))
+
+        return self.rows.total(part, self.rows.weights) + self.penalty * d
+
+    def step(self, most_products: int = 200) -> np.ndarray:
+        """The Newton step, by conjugate gradients."""
+        rest = -self.gradient
+        out = near = self.guided(rest)
+        if len(self.guide) == self.rows.weights:
+            return out
+        out, d, size = np.zeros(len(rest)), near, rest @ near
+        enough = size * min(0.01, size)
+        for _ in range(most_products):
+            turned = self.curved(d)
+            length = size / (d @ turned)
+            out, rest = out + length * d, rest - length * turned
+            near = self.guided(rest)
+            last, size = size, rest @ near
+            if size <= enough:
                 break
-    finally:
-        terms.unpersist()
-    if not converged:
-        log.warning("the fit of %s stopped after %d steps without converging", label, iterations)
-    opts = {"trainer": "newton", "max_iter": max_iter, "tol": tol, "rows": n, "iterations": iterations, "converged": converged,
-            "features": list(numeric) + list(categorical)}
-    return _assemble(label, enc, numeric, categorical, float(beta[0]), beta[1:1 + j].tolist(),
-                     beta[1 + j:].tolist(), index, opts)
-
-
-MAX_NEWTON_PARAMETERS = 2000
-
-
-def _newton_terms(encoded: DataFrame, j: int, k: int) -> DataFrame:
-    """Per row, once: its non-zero features as (parameter, value) and the
-    products of every pair of them as (Hessian entry, product). Neither
-    depends on the weights, so the Newton steps only scale them."""
-    active = [(F.lit(0).cast("long"), F.lit(1.0))]
-    active += [(F.lit(1 + i).cast("long"), F.col(f"z{i}")) for i in range(j)]
-    active += [(F.when(F.col(f"c{i}") >= 0, F.col(f"c{i}") + (1 + j)).cast("long"), F.lit(1.0))
-               for i in range(k)]
-    act = F.filter(F.array(*[F.struct(i.alias("i"), x.alias("x")) for i, x in active]),
-                   lambda e: e["i"].isNotNull())
-    return encoded.select("y", act.alias("act"))
-
-
-def _newton_sums(terms: DataFrame, beta, size: int):
-    """Gradient ``X'(y - p)`` and Hessian ``X'WX`` at ``beta`` in one pass."""
-    import numpy as np
-
-    weights = F.lit([float(b) for b in beta])
-    logit = F.aggregate("act", F.lit(0.0), lambda acc, e: acc + F.element_at(weights, (e["i"] + 1).cast("int")) * e["x"])
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))
-    scored = terms.select("act", (F.col("y") - p).alias("res"), (p * (F.lit(1.0) - p)).alias("w"))
-    grad_part = F.transform("act", lambda e: F.struct((-1 - e["i"]).alias("key"), (F.col("res") * e["x"]).alias("v")))
-    pairs = F.flatten(F.transform("act", lambda a: F.transform(
-        F.filter("act", lambda b: b["i"] >= a["i"]),
-        lambda b: F.struct((a["i"] * size + b["i"]).alias("key"), (F.col("w") * a["x"] * b["x"]).alias("v")))))
-    sums = (scored.select(F.explode(F.concat(grad_part, pairs)).alias("e"))
-                  .groupBy(F.col("e.key").alias("key")).agg(F.sum("e.v").alias("v"))
-                  .collect())
-    grad = np.zeros(size)
-    hess = np.zeros((size, size))
-    for row in sums:
-        key, v = int(row["key"]), float(row["v"])
-        if key < 0:
-            grad[-1 - key] += v
-        else:
-            a, b = divmod(key, size)
-            hess[a, b] += v
-            if a != b:
-                hess[b, a] += v
-    return grad, hess
-
-
-def _fit_lbfgs(df: DataFrame, label: str, numeric: list[str], categorical: list[str],
-               max_iter: int = 300, tol: float = 1e-10) -> LogisticModel:
-    """Unpenalised logistic regression run to convergence with MLlib.
-
-    The features are the same standardised numerics and full indicator sets as
-    in ``fit_fixed_step``. With a full indicator set per category the weights
-    are not unique, but the probabilities at the optimum are.
+            d = near + size / last * d
+        return out
+
+
+def fit_converged(df: DataFrame, label: str, numeric: list[str], categorical: list[str], l2: float = 0.0,
+                  max_iter: int = 100, tol: float = 1e-7) -> LogisticModel:
+    """Logistic regression run to its optimum.
+
+    With ``l2`` the optimum is finite and unique. Without it the weights of
+    values that occur with one class only grow until ``max_iter`` steps are done.
+    The fit ends when a Newton step promises to lower the summed loss by less
+    than ``tol`` squared.
     """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-
-    rows, n, _ = _checked_rows(df, label)
-    enc = learn_encoding(rows, numeric, categorical)
-    encoded, index = _encoded(rows, label, enc, numeric, categorical)
-    offsets, sizes = [], []
-    for name in categorical:
-        offsets.append(sum(sizes))
-        sizes.append(len(enc.categories[name]))
-    local = [(F.col(f"c{k}") - F.lit(offsets[k])).cast("double").alias(f"l{k}") for k in range(len(categorical))]
-    encoded = encoded.select("y", *[f"z{j}" for j in range(len(numeric))], *local)
-    inputs = [f"z{j}" for j in range(len(numeric))]
-    if categorical:
-        ohe = OneHotEncoder(inputCols=[f"l{k}" for k in range(len(categorical))],
-                            outputCols=[f"o{k}" for k in range(len(categorical))], dropLast=False)
-        encoded = ohe.fit(encoded).transform(encoded)
-        inputs += [f"o{k}" for k in range(len(categorical))]
-    assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(encoded).select("y", "features")
-    assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
-    assembled.count()
-    rows.unpersist()
+    rows = TrainingBlocks(df, label, numeric, categorical)
     try:
-        lr = LogisticRegression(featuresCol="features", labelCol="y", family="binomial", regParam=0.0,
-                                elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                                maxIter=max_iter, tol=tol)
-        fitted = lr.fit(assembled)
+        return converge(rows, l2, max_iter, tol)[0]
     finally:
-        assembled.unpersist()
-    coef = fitted.coefficients.toArray().tolist()
-    w_num = coef[:len(numeric)]
-    w_cat = coef[len(numeric):]
-    opts = {"trainer": "lbfgs", "max_iter": max_iter, "tol": tol, "rows": n,
-            "iterations": int(fitted.summary.totalIterations),
-            "features": list(numeric) + list(categorical)}
-    return _assemble(label, enc, numeric, categorical, float(fitted.intercept), w_num, w_cat, index, opts)
+        rows.release()
+
+
+def converge(rows: TrainingBlocks, l2: float, max_iter: int = 100, tol: float = 1e-7,
+             start: np.ndarray | None = None) -> tuple[LogisticModel, np.ndarray]:
+    """Fit cached blocks, from earlier weights if given; returns the model and its weights."""
+    at = Optimum(rows, l2)
+    at.look(np.zeros(rows.weights) if start is None else start)
+    converged, iterations = False, 0
+    for iterations in range(1, max_iter + 1):
+        step = at.step()
+        promised = -(at.gradient @ step)
+        converged = promised < tol ** 2
+        if converged:
+            break
+        w, loss, length = at.w, at.loss, 1.0
+        at.look(w + step)
+        while at.loss > loss - 1e-4 * length * promised + 1e-12 * abs(loss) and length > 1e-6:
+            length /= 2
+            at.look(w + length * step)
+    if not converged:
+        log.warning("the fit of %s stopped after %d steps without converging", rows.label, iterations)
+    options = {"trainer": "newton", "l2": l2, "max_iter": max_iter, "tol": tol, "iterations": iterations, "converged": bool(converged)}
+    return rows.model(at.w, options), at.w

@@ -28,6 +28,9 @@ DESCRIPTION = "Return-buyer models of first-time visitors"
 BASIC_MODEL = "return_basic_model"
 RICH_MODEL = "return_rich_model"
 RICH_FIXED_MODEL = "return_rich_fixed_step_model"
+#: Half of it times the squared weights is added to the summed log loss. So little
+#: hardly moves a weight, but keeps those of values with one class only finite.
+RICH_PENALTY = 0.01
 
 
 @dataclass(frozen=True)
@@ -77,8 +80,8 @@ def _rich_training_rows(spark: SparkSession, data_dir: str, p: Periods,
 def rich_model(spark: SparkSession, data_dir: str, p: Periods = Periods(),
                labels: DataFrame | None = None, retrain: bool = False) -> LogisticModel:
     def train():
-        return fit_converged(_rich_training_rows(spark, data_dir, p, labels), LABEL, RICH_NUMERIC, RICH_CATEGORIES)
-    return _stored_or_trained(spark, data_dir, RICH_MODEL, f"converged {p}", train, retrain)
+        return fit_converged(_rich_training_rows(spark, data_dir, p, labels), LABEL, RICH_NUMERIC, RICH_CATEGORIES, l2=RICH_PENALTY)
+    return _stored_or_trained(spark, data_dir, RICH_MODEL, f"converged {RICH_PENALTY} {p}", train, retrain)
 
 
 def rich_fixed_step_model(spark: SparkSession, data_dir: str, p: Periods = Periods(),
