@@ -30,9 +30,9 @@ from visitml.llm.shingles import text_groups, word_hashes
 SLOT_BITS, ENDING_BITS = 8, 8
 CONTEXTS, ENDINGS = 1 << (SLOT_BITS + ENDING_BITS), 1 << ENDING_BITS
 #: Text for each bucket of words; a bucket is one task's memory.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 12 << 20
 #: Tokens that are gathered before they are dealt into buckets.
-GROUP_TOKENS = 1_000_000
+GROUP_TOKENS = 700_000
 #: Sweeps over all customers, and how many of the last are averaged.
 SWEEPS, SAMPLES = 3, 2
 STRENGTH = 1.0
