@@ -28,13 +28,14 @@ from visitml.llm.components import connected_components
 from visitml.llm.scratch import stored
 from visitml.llm.selection import select_documents
 from visitml.llm.shingles import WORDS, mixed, shingle_sets
+from visitml.llm.text_slices import text_slices
 
 #: Documents link when 100 * intersection >= PERCENT * union.
 PERCENT = 75
 #: Documents for each bucket of shingle hashes; a bucket is one task's memory.
 BUCKET_DOCS, LEAST_BUCKETS = 4096, 64
-#: Documents whose shingles are gathered before they are dealt into buckets.
-BATCH_DOCS = 16384
+#: Documents, and bytes of their text, whose shingles are gathered before they are dealt into buckets.
+BATCH_DOCS, BATCH_BYTES = 16384, 1 << 24
 #: Sets of a cluster that are compared in one block.
 BLOCK_SETS = 64
 LEAF_SETS = 8
@@ -82,7 +83,7 @@ def _batch_rows(number: int, ids: np.ndarray, texts: pa.Array, words: int, bucke
     carrier = np.arange(buckets) == number % buckets
     for name, values in (("ids", ids), ("sizes", sizes.astype(np.int64)), ("prints", prints), ("shared", shared)):
         rows[name] = [values.tobytes() if c else None for c in carrier]
-    return rows
+    return rows[carrier | (np.diff(edges) > 0)]
 
 
 def _count_bucket(rows: pd.DataFrame) -> pd.DataFrame:
@@ -119,8 +120,8 @@ def profile_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for first in range(0, batch.num_rows, BATCH_DOCS):
-                part = batch.slice(first, BATCH_DOCS)
+            slices = text_slices(batch, size=BATCH_BYTES)
+            for part in (s.slice(first, BATCH_DOCS) for s in slices for first in range(0, s.num_rows, BATCH_DOCS)):
                 ids = part.column("doc_id").cast(pa.int64()).to_numpy(zero_copy_only=False)
                 yield pa.RecordBatch.from_pandas(_batch_rows(number, ids, part.column("text"), words, buckets), schema=arrow, preserve_index=False)
                 number += 1
