@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitml.llm.scratch import stored
-from visitml.llm.word_ids import WordTokenizer
+from visitml.llm.word_ids import worker_tokenizer
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
@@ -50,7 +50,7 @@ def token_pieces(docs: DataFrame, vocabulary: str | None = None, sequence_tokens
     end, width = np.array([SEPARATOR_ID], "<u4").tobytes(), 4 * sequence_tokens
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(spec.value)
+        words = worker_tokenizer(spec.value)
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode(batch.column("text").to_pylist())):

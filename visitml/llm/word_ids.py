@@ -24,12 +24,24 @@ KEPT_INSIDE = ("\x1c", "\x1d", "\x1e", "\x1f")
 #: Texts are handled in groups of about this many characters.
 GROUP_CHARS = 1_000_000
 #: Words that one Python worker remembers before it starts anew.
-REMEMBERED = 700_000
+REMEMBERED = 400_000
 #: Longer word parts go to the tokenizer one by one.
 LONGEST_PART = 40
 NO_MERGE = np.iinfo(np.int32).max
 
 
+_TOKENIZERS: dict[int, WordTokenizer] = {}
+
+
+def worker_tokenizer(tokenizer_json: str) -> WordTokenizer:
+    """This Python worker's tokenizer, which keeps the words of earlier tasks."""
+    key = hash(tokenizer_json)
+    if key not in _TOKENIZERS:
+        _TOKENIZERS.clear()
+        _TOKENIZERS[key] = WordTokenizer(tokenizer_json)
+    return _TOKENIZERS[key]
+
+
 class WordTokenizer:
     """The same ids as the tokenizers library gives for whole texts."""
 
