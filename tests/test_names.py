@@ -154,3 +154,30 @@ def test_top_names_of_every_year(spark, sf001):
         groups[year, gender].append((-count, name))
     expected = {(y, g, n, -c) for (y, g), found in groups.items() if g in ("F", "M") for c, n in sorted(found)[:5]}
     assert {(r["year"], r["gender"], r["name"], r["total"] if "total" in r else r["count"]) for r in rows} == expected
+
+
+def test_names_run_leaves_only_its_result(spark, sf001):
+    from collections import Counter
+
+    from plain_names import valid_rows
+    from visitml.plans.names import names_lab
+    from visitml.session import shared_dir
+    from visitml.sources.catalog import create_dataset, list_dir
+
+    create_dataset(spark, "kept_by_names_run")
+    got = {tuple(r) for r in names_lab(spark, sf001).collect()}
+    totals = {"F": Counter(), "M": Counter()}
+    for _, year, name, gender, count in valid_rows(f"{sf001}/name_archives.parquet"):
+        if gender in totals and year == 2010:
+            totals[gender][name] += count
+    expected = set()
+    for gender, sign in (("F", -1), ("M", 1)):
+        ranked = sorted((sign * n, name.encode(), name) for name, n in totals[gender].items())[:5]
+        expected |= {(gender, k + 1, name, totals[gender][name]) for k, (_, _, name) in enumerate(ranked)}
+    assert got == expected
+    databases = [d.name for d in spark.catalog.listDatabases()]
+    assert "kept_by_names_run" in databases and not [d for d in databases if d.startswith("names_lab")]
+    for folder in list_dir(spark, f"{shared_dir(spark)}/datasets"):
+        if folder.startswith("names_lab"):
+            tables = [t for t in list_dir(spark, f"{shared_dir(spark)}/datasets/{folder}") if not t.startswith("_")]
+            assert not [v for t in tables for v in list_dir(spark, f"{shared_dir(spark)}/datasets/{folder}/{t}")]

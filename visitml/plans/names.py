@@ -9,6 +9,7 @@ written, so " Ann" and "Ann", or "f" and "F", stay different.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from visitml.sources.archives import YEARLY_MEMBER, archive_members, delimited_f
 from visitml.sources.catalog import (create_dataset, drop_dataset,
                                      publish_table)
 from visitml.sources.tables import read_archives
+from visitml.sources.working import written
 
 DATASET = "registry_names"
 DESCRIPTION = "Yearly registry names loaded from zip archives"
@@ -52,13 +54,14 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("valid")).select(*REJECT_COLUMNS)
 
 
-def load_names(archives: DataFrame, dataset: str = DATASET, table: str = "names") -> tuple[DataFrame, DataFrame]:
-    """Load every yearly member into ``dataset.table``, replacing an earlier
+def load_names(archives: DataFrame, dataset: str = DATASET, table: str = "names",
+               member_pattern: str = YEARLY_MEMBER) -> tuple[DataFrame, DataFrame]:
+    """Load every member that matches (by default the yearly ones) into ``dataset.table``, replacing an earlier
     load, and set malformed lines aside in ``<table>_rejects``. A malformed
     line never stops the load. Returns both written tables."""
     spark = archives.sparkSession
     create_dataset(spark, dataset, DESCRIPTION)
-    parsed = parsed_lines(archives).persist()
+    parsed = parsed_lines(archives, member_pattern).persist()
     try:
         rejects = publish_table(rejected_lines(parsed), dataset, f"{table}_rejects")
         names = publish_table(valid_names(parsed), dataset, table)
@@ -206,3 +209,25 @@ def names_both_genders(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly totals per name and gender with the previous year's total and the change."""
     return popularity_trend(_names(spark, data_dir))
+
+
+def names_lab(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The whole names run: load the 2010 names into a dataset of their own, rank
+    the most common female and the least common male ones, and drop the dataset.
+
+    The ranked rows outlive the dataset. So do the malformed lines, which are
+    written beside it; the log says where.
+    """
+    dataset = f"names_lab_{uuid.uuid4().hex}"
+    create_dataset(spark, dataset, DESCRIPTION)
+    try:
+        names, rejects = load_names(read_archives(spark, data_dir), dataset, member_pattern=r"^yob2010\.txt$")
+        kept = written(rejects, "malformed-name-lines")
+        log.warning("%d malformed lines, listed in %s", kept.count(), ", ".join(kept.inputFiles()[:1]))
+        totals = _totals(names.where("gender IN ('F', 'M')"), ["gender", "name"])
+        sign = F.when(F.col("gender") == "F", F.col("count")).otherwise(-F.col("count"))
+        ranked = top_k_per_group(totals.withColumn("_order", sign), ["gender"], "_order", k, tiebreak=["name"])
+        rows = ranked.select("gender", "rank", "name", "count").collect()
+    finally:
+        drop_dataset(spark, dataset)
+    return spark.createDataFrame(rows, "gender string, rank int, name string, count bigint")

@@ -70,6 +70,19 @@ def single_corpus_words(words: DataFrame) -> DataFrame:
     return per_word.where(F.col("corpus") == F.col("_last")).select("word", "corpus", "count")
 
 
+def distinctive_words(words: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each corpus apart: their count there times the
+    logarithm of how rare they are across corpora. Words of all corpora are left out."""
+    per_corpus = words.groupBy("corpus", "word").agg(F.sum("word_count").alias("count"))
+    keyed = with_word_key(per_corpus).where(F.length("word_key") > 0)
+    counts = keyed.groupBy("corpus", "word_key").agg(F.sum("count").cast("bigint").alias("count"))
+    spread = counts.groupBy("word_key").agg(F.count(F.lit(1)).alias("_held"))
+    corpora = words.agg(F.countDistinct("corpus").alias("_corpora"))  # one row
+    scored = counts.join(spread, "word_key").crossJoin(F.broadcast(corpora)).where("_held < _corpora")
+    scored = scored.select("corpus", "word_key", "count", F.round(F.col("count") * F.log(F.col("_corpora") / F.col("_held")), 6).alias("score"))
+    return top_k_per_group(scored, ["corpus"], "score", k, tiebreak=["word_key"]).select("corpus", "rank", "word_key", "count", "score")
+
+
 def approx_distinct_per_year(words: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct words per corpus year; ``rsd`` 0.01 keeps
     estimates well inside 5% of the exact count."""
@@ -107,6 +120,11 @@ def words_in_one_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return single_corpus_words(read_words(spark, data_dir))
 
 
+def corpus_distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that set each corpus apart from the others."""
+    return distinctive_words(read_words(spark, data_dir))
+
+
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct words per corpus year (HyperLogLog++, within a few per cent)."""
     return approx_distinct_per_year(read_words(spark, data_dir))
@@ -152,3 +170,14 @@ DISTINCT_WORDS_PER_YEAR_SQL = """
 SELECT corpus_date, CAST(COUNT(DISTINCT word) AS BIGINT) AS distinct_words
 FROM word_counts GROUP BY corpus_date
 """
+
+DISTINCTIVE_WORDS_SQL = """
+WITH c AS (
+  SELECT corpus, lower(nfc_normalize(trim(word))) AS word_key, CAST(SUM(word_count) AS BIGINT) AS count
+  FROM word_counts GROUP BY ALL HAVING length(word_key) > 0),
+s AS (
+  SELECT *, round(count * ln((SELECT COUNT(DISTINCT corpus) FROM word_counts) / COUNT(*) OVER (PARTITION BY word_key)), 6) AS score,
+    COUNT(*) OVER (PARTITION BY word_key) AS held FROM c)
+SELECT corpus, CAST(row_number() OVER (PARTITION BY corpus ORDER BY score DESC, word_key) AS INTEGER) AS rank, word_key, count, score
+FROM s WHERE held < (SELECT COUNT(DISTINCT corpus) FROM word_counts) QUALIFY rank <= 10
+"""
