@@ -128,7 +128,7 @@ WITH v AS (
         FROM (SELECT row_number() OVER () AS r, hits FROM web_sessions))
   WHERE h.type = 'PAGE' AND h.page.pagePath IS NOT NULL)
 SELECT from_path, to_path, COUNT(*) AS transitions, COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY from_path) AS share
-FROM v WHERE to_path IS NOT NULL GROUP BY ALL
+FROM v WHERE to_path IS NOT NULL GROUP BY from_path, to_path
 """
 
 PRODUCTS_TOGETHER_SQL = """
