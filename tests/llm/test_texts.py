@@ -138,6 +138,12 @@ def test_an_article_keeps_all_its_parts(tag):
     assert main_text.main_text(page) == "\n\n".join(["Headline", "Lead", *PARTS * 9, "End"])
 
 
+@pytest.mark.parametrize("tag", ["select-menu", "title-bar", "style-guide", "template-x", "svg-icon"])
+def test_custom_elements_and_headers_of_articles_keep_the_text(tag):
+    page = f"<body><{tag}></{tag}><article><header><h1>Headline</h1></header><p>{PARTS[0]}</p></article></body>"
+    assert main_text.main_text(page) == f"Headline\n\n{PARTS[0]}"
+
+
 def test_a_notice_longer_than_the_article_is_left_out():
     assert main_text.main_text(f'<body><div class="ad">{BODY}</div><article><h1>Head</h1><p>Short.</p></article></body>') == "Head\n\nShort."
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|title|iframe|svg|select)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|textarea|title|iframe|svg|select)(?=[\s/>])[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/][^>]*>|<[a-z][^>]*>", re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
@@ -50,8 +50,10 @@ class Element:
     def __init__(self, tag: str, names: str, around: Element | None) -> None:
         words = set(re.split(r"[^a-z]+", names.lower())) if tag not in ("html", "body", "main", "article") else set()
         self.tag, self.around = tag, around
-        self.path = (around.path if around else "") + "/" + tag + ("." + names if names else "")
-        self.furniture = bool(around and around.furniture) or tag in FURNITURE
+        self.path = hash((around.path if around else 0, tag, names))
+        self.in_article = tag == "article" or bool(around and around.in_article)
+        # the header of an article holds its headline
+        self.furniture = bool(around and around.furniture) or tag in FURNITURE and not (tag == "header" and self.in_article)
         self.suspect = tag == "form" or bool(words & FURNITURE_NAMES)
         self.weight = (around.weight if around else 1.0) * (LOWERED if self.suspect else 1.0)
 
@@ -98,7 +100,7 @@ def text_blocks(page: str) -> list[tuple[Element, str, bool]]:
 
 def path_scores(blocks: list[tuple[Element, str, bool]]) -> list[float]:
     """The fused and smoothed ratio of each block's tag path, lowered by names of furniture."""
-    totals: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
+    totals: dict[int, list[int]] = defaultdict(lambda: [0, 0, 0])
     for element, text, _ in blocks:
         total = totals[element.path]
         total[0] += len(text)
