@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitml.operators.encoding import Encoding, join_values, learn_encoding, standardized
+from visitml.operators.metrics import EPS
 from visitml.operators.model import LogisticModel, NumericWeight
 from visitml.sources.working import written
 
@@ -98,18 +99,16 @@ class Rows:
         return out[:, :-1]
 
 
-class TrainingBlocks:
+class Blocks:
     """Cached blocks of encoded rows, and sums over all of them."""
 
-    def __init__(self, df: DataFrame, label: str, numeric: list[str], categorical: list[str], partitions: int | None = None) -> None:
-        rows, self.n = _checked_rows(df, label)
-        self.label, self.numeric, self.categorical = label, numeric, categorical
-        self.encoding: Encoding = learn_encoding(rows, numeric, categorical)
+    def __init__(self, rows: DataFrame, encoding: Encoding, label: str, numeric: list[str], categorical: list[str], partitions: int | None = None) -> None:
+        self.label, self.numeric, self.categorical, self.encoding = label, numeric, categorical, encoding
         first = 1 + len(numeric)
-        self.weights = first + self.encoding.values
+        self.weights = first + encoding.values
         self.shape = len(numeric), len(categorical), self.weights
-        encoded, found = join_values(rows, self.encoding.vocabulary, categorical, "number") if categorical else (rows, [])
-        stats = [self.encoding.numeric[name] for name in numeric]
+        encoded, found = join_values(rows, encoding.vocabulary, categorical, "number") if categorical else (rows, [])
+        stats = [encoding.numeric[name] for name in numeric]
         encoded = encoded.select(F.col(label).cast("double").alias("y"),
                                  *(standardized(name, s.mean, s.deviation).alias(f"z{j}") for j, (name, s) in enumerate(zip(numeric, stats))),
                                  *(F.coalesce(c + first, F.lit(0)).cast("long").alias(f"c{k}") for k, c in enumerate(found)))
@@ -126,7 +125,6 @@ class TrainingBlocks:
             encoded = encoded.repartition(partitions)
         self.blocks = encoded.mapInArrow(pack, "y binary, z binary, c binary").persist(StorageLevel.MEMORY_AND_DISK)
         self.blocks.count()
-        rows.unpersist()
 
     def release(self) -> None:
         self.blocks.unpersist()
@@ -148,6 +146,32 @@ class TrainingBlocks:
         out[summed["place"].to_numpy()] = summed["total"].to_numpy()
         return out
 
+    def log_losses(self, models: list[np.ndarray]) -> list[float | None]:
+        """The mean log loss of the rows for each of several sets of weights, in one
+        pass, with probabilities kept ``EPS`` away from 0 and 1. None without rows."""
+        def part(block: Rows) -> np.ndarray:
+            sums = [float(len(block.y))]
+            for w in models:
+                p = np.clip(_chance(block.times(w)), EPS, 1 - EPS)
+                sums.append(-(block.y * np.log(p) + (1 - block.y) * np.log1p(-p)).sum())
+            return np.array(sums)
+
+        n, *losses = self.total(part, 1 + len(models))
+        return [float(loss / n) if n else None for loss in losses]
+
+
+class TrainingBlocks(Blocks):
+    """Blocks of training rows, with the encoding learned from them."""
+
+    def __init__(self, df: DataFrame, label: str, numeric: list[str], categorical: list[str], partitions: int | None = None) -> None:
+        rows, self.n = _checked_rows(df, label)
+        super().__init__(rows, learn_encoding(rows, numeric, categorical), label, numeric, categorical, partitions)
+        rows.unpersist()
+
+    def held_out(self, df: DataFrame) -> Blocks:
+        """Other rows, encoded as the training rows are."""
+        return Blocks(df, self.encoding, self.label, self.numeric, self.categorical)
+
     def most_used(self, most: int) -> np.ndarray:
         """The intercept, the numeric features and the values with the most rows, up to ``most`` weights."""
         first = 1 + len(self.numeric)
@@ -273,14 +297,14 @@ def fit_converged(df: DataFrame, label: str, numeric: list[str], categorical: li
     """
     rows = TrainingBlocks(df, label, numeric, categorical)
     try:
-        return converge(rows, l2, max_iter, tol)[0]
+        return rows.model(*converge(rows, l2, max_iter, tol))
     finally:
         rows.release()
 
 
 def converge(rows: TrainingBlocks, l2: float, max_iter: int = 100, tol: float = 1e-7,
-             start: np.ndarray | None = None) -> tuple[LogisticModel, np.ndarray]:
-    """Fit cached blocks, from earlier weights if given; returns the model and its weights."""
+             start: np.ndarray | None = None) -> tuple[np.ndarray, dict]:
+    """Fit cached blocks, from earlier weights if given; returns the weights and how they were found."""
     at = Optimum(rows, l2)
     at.look(np.zeros(rows.weights) if start is None else start)
     converged, iterations = False, 0
@@ -298,4 +322,4 @@ def converge(rows: TrainingBlocks, l2: float, max_iter: int = 100, tol: float =
     if not converged:
         log.warning("the fit of %s stopped after %d steps without converging", rows.label, iterations)
     options = {"trainer": "newton", "l2": l2, "max_iter": max_iter, "tol": tol, "iterations": iterations, "converged": bool(converged)}
-    return rows.model(at.w, options), at.w
+    return at.w, options

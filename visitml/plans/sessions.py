@@ -80,22 +80,19 @@ def first_visit_basic_set(sessions: DataFrame, labels: DataFrame, lo: str, hi: s
     return rows.join(labels, "fullVisitorId", "inner").select(LABEL, *BASIC_FEATURES)
 
 
-def first_visit_rich_set(sessions: DataFrame, labels: DataFrame, lo: str, hi: str,
-                         separator: str = "-") -> DataFrame:
-    """First visits with hits in ``[lo, hi]``: funnel depth, behaviour,
-    traffic source, device and country, labelled.
+def rich_first_visits(sessions: DataFrame, lo: str, hi: str, separator: str = "-") -> DataFrame:
+    """First visits with hits in ``[lo, hi]`` with the richer model's features,
+    the visitor id and the date; one row per stored row, not yet labelled.
 
     Funnel depth is the largest action type over the session's hits, computed
-    on the leaf array instead of one row per hit. Rows equal in the key, label
-    and eight features merge into one, keeping the largest depth; with an
-    empty separator, different sessions can share a key and merge.
+    on the leaf array instead of one row per hit.
     """
-    rows = (first_visits(sessions, lo, hi)
+    return (first_visits(sessions, lo, hi)
             .where((hit_count("eCommerceAction.action_type") > 0) & F.col("fullVisitorId").isNotNull())
             .select(
-                "fullVisitorId",
+                "fullVisitorId", "date",
                 session_key(separator).alias("unique_session_id"),
-                F.array_max(action_types_as_long()).alias("progress"),
+                F.array_max(action_types_as_long()).alias("latest_ecommerce_progress"),
                 fill_null("totals.bounces", 0).cast("bigint").alias("bounces"),
                 fill_null("totals.timeOnSite", 0).cast("bigint").alias("time_on_site"),
                 fill_null("totals.pageviews", 0).cast("bigint").alias("pageviews"),
@@ -104,10 +101,25 @@ def first_visit_rich_set(sessions: DataFrame, labels: DataFrame, lo: str, hi: st
                 "channelGrouping",
                 F.col("device.deviceCategory").alias("deviceCategory"),
                 fill_null("geoNetwork.country", "").alias("country")))
-    labelled = rows.join(labels, "fullVisitorId", "inner")
+
+
+def merged_visits(labelled: DataFrame, *more: str) -> DataFrame:
+    """Rows equal in the key, the label, the eight features and the columns
+    ``more`` merge into one, keeping the largest funnel depth."""
     group = [c for c in RICH_COLUMNS if c != "latest_ecommerce_progress"]
-    merged = labelled.groupBy(*group).agg(F.max("progress").alias("latest_ecommerce_progress"))
-    return merged.select(*RICH_COLUMNS)
+    merged = labelled.groupBy(*more, *group).agg(F.max("latest_ecommerce_progress").alias("latest_ecommerce_progress"))
+    return merged.select(*more, *RICH_COLUMNS)
+
+
+def first_visit_rich_set(sessions: DataFrame, labels: DataFrame, lo: str, hi: str,
+                         separator: str = "-") -> DataFrame:
+    """First visits with hits in ``[lo, hi]``: funnel depth, behaviour,
+    traffic source, device and country, labelled.
+
+    Equal rows merge into one; with an empty separator, different sessions can
+    share a key and merge.
+    """
+    return merged_visits(rich_first_visits(sessions, lo, hi, separator).join(labels, "fullVisitorId", "inner"))
 
 
 def session_purchase_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
