@@ -32,6 +32,15 @@ def test_load_keeps_fields_and_sets_bad_lines_aside(spark):
     assert ("/archives/broken.zip", None) in members and ("/archives/a.zip", "NationalReadMe.pdf") in members
 
 
+@pytest.mark.parametrize("method", [zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_members_packed_by_any_method_are_read(spark, method):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", method) as z:
+        z.writestr("yob2010.txt", b"Ada,F,90\r\n" * 50)
+    df = spark.createDataFrame([("/archives/a.zip", buf.getvalue())], "path string, content binary")
+    assert N.names_of(df).count() == 50
+
+
 def test_strict_load_fails_without_touching_the_table(spark):
     good = archives_df(spark, {"yob2010.txt": b"Ada,F,90\r\nGus,M,5\r\n"})
     table = N.load_names_strict(good, dataset="names_strict")

@@ -3,6 +3,7 @@ from conftest import oracle
 from helpers import assert_same, normalized
 
 from visitml.plans import quality as Q
+from visitml.sources.catalog import drop_dataset
 from visitml.sources.profile import profile_table
 
 ORACLE = [
@@ -47,6 +48,22 @@ def test_upsert_rerun_of_a_merged_shard_changes_nothing(spark):
     assert rejects.count() == 1
 
 
+def test_merging_a_shard_rewrites_only_its_dates(spark):
+    schema = "fullVisitorId string, visitId bigint, date string, table_suffix string, v string"
+    first = [("a", 1, "20170101", "20170101", "old"), ("a", 2, "20170102", "20170102", "b"), ("b", 3, None, "20170102", "c")]
+    later = [("a", 1, "20170101", "20170103", "new"), ("c", 4, "20170103", "20170103", "d")]
+    before = Q.merge_shards_into_table(spark.createDataFrame(first, schema), dataset="merged_by_date")
+    after = Q.merge_shards_into_table(spark.createDataFrame(later, schema), dataset="merged_by_date")
+    assert normalized(after.collect()) == normalized(first[1:] + later)
+    kept = set(before.inputFiles()) & set(after.inputFiles())
+    assert len(kept) == 2 and not any("date=20170101" in f for f in kept)
+    again = Q.merge_shards_into_table(spark.createDataFrame(later, schema), dataset="merged_by_date")
+    assert normalized(again.collect()) == normalized(first[1:] + later)
+    drop_dataset(spark, "merged_by_date")
+    anew = Q.merge_shards_into_table(spark.createDataFrame(later, schema), dataset="merged_by_date")
+    assert normalized(anew.collect()) == normalized(later)
+
+
 def test_profile_counts_only_null_columns(spark):
     df = spark.createDataFrame([(None, (None,), []), ("a", None, None)],
                                "a string, s struct<x: bigint>, h array<bigint>")

@@ -13,6 +13,12 @@ def fill_null(column: Column | str, default) -> Column:
     return F.coalesce(c, F.lit(default))
 
 
+def one_of(column: str, values: list) -> Column:
+    """Whether a column holds one of the values, among which NULL may be."""
+    held = F.col(column).isin([v for v in values if v is not None])
+    return held | F.col(column).isNull() if None in values else held
+
+
 def bought(path: str = "totals.transactions") -> Column:
     """A session that bought: transactions above zero. NULL is not a purchase."""
     return F.coalesce(F.col(path) > 0, F.lit(False))

@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitml.functions.columns import days_between, session_key
+from visitml.functions.columns import days_between, one_of, session_key
 from visitml.functions.hits import explode_hits, hit_count, leaf
-from visitml.sources.catalog import open_table, publish_table, source_tag
+from visitml.sources.catalog import open_partitions, open_table, publish_partitions, publish_table, source_tag
 from visitml.sources.profile import profile_table
 from visitml.sources.tables import read_sessions, scan_shards
 
@@ -129,11 +129,16 @@ def merge_shards_into_table(sessions: DataFrame, dataset: str = "sessions_merged
     """Upsert all shards of ``sessions`` into ``dataset.table`` and return it.
 
     All shards are merged in one keyed aggregation, which gives the same table
-    as merging them one by one in shard order. ``<table>_rejects`` keeps the
-    rejected rows of every shard; merging a shard again replaces only its own.
+    as merging them one by one in shard order. The date is part of the key and
+    partitions the table, so only the dates that the shards carry are read and
+    written again. ``<table>_rejects`` keeps the rejected rows of every shard;
+    merging a shard again replaces only its own.
     """
     spark = sessions.sparkSession
-    current = open_table(spark, dataset, table)
+    current = open_partitions(spark, dataset, table, sessions.schema)
+    if current is not None:
+        dates = [r["date"] for r in sessions.select("date").distinct().collect()]
+        current = current.where(one_of("date", dates))
     merged, rejects = upsert_shards(current, sessions)
     earlier = open_table(spark, dataset, f"{table}_rejects")
     if earlier is not None:
@@ -141,7 +146,7 @@ def merge_shards_into_table(sessions: DataFrame, dataset: str = "sessions_merged
         others = earlier.join(merged_now, F.col(SHARD) == F.col("_merged"), "left_anti")
         rejects = others.select(*rejects.columns).unionByName(rejects)
     publish_table(rejects, dataset, f"{table}_rejects")
-    return publish_table(merged, dataset, table)
+    return publish_partitions(merged, dataset, table, "date")
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,8 +77,22 @@ def _stored_bytes(content: bytes, info: zipfile.ZipInfo) -> bytes:
     return content[start:start + info.compress_size]
 
 
+def _unit(path: str, content: bytes, archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> pd.DataFrame:
+    """A member to be unpacked by another task. Members packed by a rarer method
+    than deflating are unpacked here, since only the archive's reader knows how."""
+    method = info.compress_type
+    if method in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED):
+        data = _stored_bytes(content, info)
+    else:
+        try:
+            method, data = zipfile.ZIP_STORED, archive.read(info)
+        except Exception as exc:  # each method has errors of its own
+            raise ValueError(f"{info.filename} of {path} cannot be unpacked: {exc}") from exc
+    return pd.DataFrame({"archive": [path], "member": [info.filename], "method": [method], "crc": [info.CRC], "content": [data]})
+
+
 def _units_of(member_pattern: str):
-    """One row per matching member with its compressed bytes only, so an
+    """One row per matching member with its own bytes only, so an
     archive of many members isn't sent once for each of them."""
     pattern = re.compile(member_pattern)
 
@@ -86,15 +100,14 @@ def _units_of(member_pattern: str):
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 try:
-                    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                        found = [i for i in archive.infolist()
-                                 if not i.is_dir() and pattern.match(i.filename.rsplit("/", 1)[-1])]
+                    archive = zipfile.ZipFile(io.BytesIO(content))
                 except (zipfile.BadZipFile, OSError, ValueError, EOFError) as exc:
                     log.warning("archive %s cannot be opened and gives no lines: %s", path, exc)
                     continue
-                for info in found:
-                    yield pd.DataFrame({"archive": [path], "member": [info.filename], "method": [info.compress_type],
-                                        "crc": [info.CRC], "content": [_stored_bytes(content, info)]})
+                with archive:
+                    for info in archive.infolist():
+                        if not info.is_dir() and pattern.match(info.filename.rsplit("/", 1)[-1]):
+                            yield _unit(path, content, archive, info)
 
     return units
 

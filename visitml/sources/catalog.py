@@ -7,6 +7,9 @@ new version folder, and the catalog entry moves to it only after the write
 has succeeded, so a failed job leaves the earlier table readable. Version
 folders are named so that their text order is their write order, which lets
 ``open_table`` find the newest complete one when the catalog is fresh.
+
+Tables that grow by merging are written by ``publish_partitions``, which
+replaces single partitions and leaves the others alone.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from visitml.session import shared_dir
 
@@ -62,6 +66,14 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def completed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching a glob pattern that hold a complete write, in order of
+    their names. Spark's committer marks a folder as its last step, so one that a
+    crash left half filled is not among them."""
+    hpath, fs = _hadoop_path(spark, f"{pattern}/_SUCCESS")
+    return sorted(str(s.getPath().getParent()) for s in fs.globStatus(hpath) or [])
+
+
 def dataset_location(spark: SparkSession, name: str) -> str:
     """The folder holding a dataset's tables, under the shared folder.
 
@@ -111,6 +123,8 @@ def drop_dataset(spark: SparkSession, name: str) -> None:
 # Table version folders that this process wrote, by dataset folder.
 _WRITTEN: dict[str, list[str]] = {}
 DROP_MARKER = "_dropped_"
+# Names the folder of one write of partitions.
+WRITE = "written"
 
 
 def _new_version() -> str:
@@ -146,6 +160,43 @@ def _point_catalog(spark: SparkSession, dataset: str, table: str, path: str,
         spark.catalog.recoverPartitions(full)
 
 
+def _dropped_at(spark: SparkSession, location: str) -> str:
+    """The version name of the moment when a dataset was last dropped, or ''."""
+    return max((m[len(DROP_MARKER):] for m in list_dir(spark, location) if m.startswith(DROP_MARKER)), default="")
+
+
+def publish_partitions(df: DataFrame, dataset: str, table: str, by: str) -> DataFrame:
+    """Replace those partitions of ``dataset.table`` that ``df`` has rows for, and
+    return the whole table. ``by`` is the partitions' column.
+
+    All other partitions stay where they are. The new ones count only once all
+    of them are written.
+    """
+    spark = df.sparkSession
+    location = create_dataset(spark, dataset)
+    path = f"{location}/{_check_name(table)}/{WRITE}={_new_version()}"
+    _WRITTEN.setdefault(location, []).append(path)
+    # Rebalancing gives a small partition one file and a large one several.
+    df.hint("rebalance", by).write.partitionBy(by).parquet(path)
+    return open_partitions(spark, dataset, table, df.schema)
+
+
+def open_partitions(spark: SparkSession, dataset: str, table: str, schema: StructType) -> DataFrame | None:
+    """The newest version of every partition that ``publish_partitions`` wrote, or
+    None when there was no write since the dataset was last dropped."""
+    location = dataset_location(spark, dataset)
+    base = f"{location}/{_check_name(table)}"
+    oldest = f"{WRITE}={_dropped_at(spark, location)}"
+    writes = [w for w in completed_folders(spark, f"{base}/{WRITE}=*") if w.rsplit("/", 1)[-1] > oldest]
+    if not writes:
+        return None
+    newest = {part: f"{write}/{part}" for write in writes for part in list_dir(spark, write) if "=" in part}
+    if not newest:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).option("basePath", base).parquet(*newest.values())
+    return rows.select(*schema.names)
+
+
 def open_table(spark: SparkSession, dataset: str, table: str) -> DataFrame | None:
     """The current version of a dataset table, or None when none was written.
 
@@ -158,8 +209,7 @@ def open_table(spark: SparkSession, dataset: str, table: str) -> DataFrame | Non
         return spark.table(full)
     location = dataset_location(spark, dataset)
     base = f"{location}/{table}"
-    drops = [m[len(DROP_MARKER):] for m in list_dir(spark, location) if m.startswith(DROP_MARKER)]
-    dropped_at = max(drops) if drops else ""
+    dropped_at = _dropped_at(spark, location)
     versions = [v for v in list_dir(spark, base) if v.startswith("v") and v > dropped_at]
     for version in reversed(versions):
         if path_exists(spark, f"{base}/{version}/_SUCCESS"):
