@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from corpus_rows import documents, stored_documents
 from visitml.llm.components import connected_components
-from visitml.llm.exact_dedup import directory, distinct_texts, drop_copies, find_copies
+from visitml.llm.exact_dedup import bucket_texts, directory, drop_copies, find_copies, write_index
 from visitml.llm.near_copies import keep_one_of_each, linked_sets, near_copy_groups
 from visitml.llm.shingles import shingle_sets
 from pyspark.sql import functions as F
@@ -111,14 +111,26 @@ def test_exact_copies(stored_documents):
     assert find_copies(stored_documents([])).count() == 0
 
 
-def test_colliding_keys_are_chained(documents):
-    entries = distinct_texts(documents([(1, "a"), (2, "b"), (3, "A")]), key=F.lit(7).cast("long")).collect()
+def test_colliding_keys_are_chained(spark):
+    texts = spark.createDataFrame([(0, 7, "a", 1), (0, 7, "b", 2), (0, 7, "a", 3)], "bucket long, key long, body string, doc_id long")
+    entries = bucket_texts(texts).collect()
     assert sorted((e["key"], e["keep_id"], e["group_size"]) for e in entries) == [(7, 2, 1), (7, 3, 2)]
 
 
 def test_overfull_buckets_split(spark):
-    entries = spark.range(1000).select(F.when(F.col("id") < 900, F.col("id")).otherwise(F.xxhash64("id")).alias("key"))
-    leaves = directory(entries, bucket_entries=50, most_bits=6).collect()
-    assert {r["bits"] for r in leaves if r["prefix"] == 0} == {6}  # one prefix holds most and can't split further
-    assert any(r["bits"] < 6 for r in leaves)
+    keys = spark.range(1000).select(F.when(F.col("id") < 900, F.col("id")).otherwise(F.xxhash64("id")).alias("key"))
+    leaves = directory(keys, bits=6, bucket_entries=50).collect()
+    assert {r["depth"] for r in leaves if r["prefix"] == 0} == {6}  # one prefix holds most and can't split further
+    assert any(r["depth"] < 6 for r in leaves)
     assert len({r["prefix"] for r in leaves}) == len(leaves)
+    assert all(r["bucket"] == r["prefix"] >> (6 - r["depth"]) << (6 - r["depth"]) for r in leaves)
+
+
+def test_new_documents_are_looked_up_in_their_buckets(stored_documents):
+    texts = [f"text {k % 700}" for k in range(1000)]
+    index = write_index(stored_documents(list(enumerate(texts))), bucket_entries=20)
+    held = index.entries.groupBy("bucket").count().collect()
+    assert len(held) > 30 and max(r["count"] for r in held) <= 20
+    assert any("bucket=" in f for f in index.entries.inputFiles())
+    found = find_copies(stored_documents([(5000, "TEXT 3"), (5001, "text 650"), (5002, "not held")]), index).collect()
+    assert {r["doc_id"]: (r["keep_id"], r["group_size"]) for r in found} == {5000: (703, 2), 5001: (650, 1)}
