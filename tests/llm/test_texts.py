@@ -1,5 +1,7 @@
 """Toxicity, quality, secrets, page text, URL filter and vector search on small made-up rows."""
 
+import base64
+import hashlib
 import math
 
 import numpy as np
@@ -82,6 +84,13 @@ def test_quality_orders_grades(documents, spark):
     assert [r["tail_probability"] for r in odd] == [0.5] * 3
 
 
+def test_digests_of_lock_files_are_no_secrets(documents):
+    digests = [hashlib.new(name, b"made up for the test") for name in ("sha1", "sha256", "sha384", "sha512")]
+    text = "\n".join(f'"integrity": "{d.name}-{base64.b64encode(d.digest()).decode()}",' for d in digests)
+    (found,) = secrets.scan_secrets(documents([(1, text)])).collect()
+    assert found["spans"] == ""
+
+
 def test_secrets(documents):
     # made-up credentials
     key, token = "AKIA" + "Q7" * 8, "zX9qLw3Vt8Kp2Rm7Yb4NcD6f"

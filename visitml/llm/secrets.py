@@ -29,9 +29,10 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}={0,2}")
 PART = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![A-Za-z0-9])|[A-Za-z0-9+]+={0,2}")
 #: Whole runs are tested from this length on if they have a digit, parts from the other.
 RUN_CHARS, PART_CHARS = 20, 12
-#: Digests by their length in hexadecimal, UUIDs, and plain numbers or dates.
+#: Digests by their length in hexadecimal or named as in lock files, UUIDs, and plain numbers or dates.
 IDENTIFIER = re.compile(
     r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
+    r"|sha1-[A-Za-z0-9+/]{27}=|sha256-[A-Za-z0-9+/]{43}=|sha384-[A-Za-z0-9+/]{64}|sha512-[A-Za-z0-9+/]{86}=="
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_-]+)\Z")
 #: English prose has over 4 characters per token, random base64 text under 2.
 LEAST_CHARS_PER_TOKEN = 2.2
