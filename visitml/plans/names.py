@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitml.functions.columns import safe_ratio
@@ -70,9 +70,9 @@ def load_names(archives: DataFrame, dataset: str = DATASET, table: str = "names"
     return names, rejects
 
 
-def names_of(archives: DataFrame) -> DataFrame:
-    """The valid name lines of ``archives``."""
-    return valid_names(parsed_lines(archives))
+def names_of(archives: DataFrame, member_pattern: str = YEARLY_MEMBER) -> DataFrame:
+    """The valid name lines of the matching members of ``archives``."""
+    return valid_names(parsed_lines(archives, member_pattern))
 
 
 def load_names_strict(archives: DataFrame, member: str = "yob2010.txt", dataset: str = DATASET,
@@ -132,18 +132,18 @@ def both_genders(names: DataFrame) -> DataFrame:
 
 
 def popularity_trend(names: DataFrame) -> DataFrame:
-    """Yearly totals with the total of the year before. The previous year is
-    an equi-join of the totals with themselves shifted by one year; a window
-    lag would pick the previous year present, not year - 1."""
+    """Yearly totals with the total of the year before, which is NULL if the
+    name doesn't occur in that very year. A name has one row per year by then."""
     totals = _totals(_binary_gender(names), ["name", "gender", "year"])
-    before = totals.select("name", "gender", (F.col("year") + 1).alias("year"), F.col("count").alias("prev_count"))
-    joined = totals.join(before, ["name", "gender", "year"], "left")
-    return joined.select("name", "gender", "year", "count", "prev_count",
-                         (F.col("count") - F.col("prev_count")).alias("change"))
+    years = Window.partitionBy("name", "gender").orderBy("year")
+    before = F.when(F.lag("year").over(years) == F.col("year") - 1, F.lag("count").over(years))
+    return totals.select("name", "gender", "year", "count", before.alias("prev_count")).withColumn(
+        "change", F.col("count") - F.col("prev_count"))
 
 
-def _names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return names_of(read_archives(spark, data_dir))
+def _names(spark: SparkSession, data_dir: str, years: str = "[0-9]{4}") -> DataFrame:
+    """The names of the years whose number matches; only their members are unpacked."""
+    return names_of(read_archives(spark, data_dir), rf"^yob{years}\.txt$")
 
 
 def archive_member_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,12 +188,12 @@ def names_file_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_female_names_2010(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most common female names of 2010 over all archives, ties by name."""
-    return top_names(_names(spark, data_dir), 2010, "F")
+    return top_names(_names(spark, data_dir, "2010"), 2010, "F")
 
 
 def bottom_male_names_2010(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five least common male names of 2010 over all archives, ties by name."""
-    return bottom_names(_names(spark, data_dir), 2010, "M")
+    return bottom_names(_names(spark, data_dir, "2010"), 2010, "M")
 
 
 def names_rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
