@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from corpus_rows import documents, stored_documents
+from visitml.llm import near_copies
 from visitml.llm.components import connected_components
 from visitml.llm.exact_dedup import bucket_texts, directory, drop_copies, find_copies, write_index
 from visitml.llm.near_copies import keep_one_of_each, linked_sets, near_copy_groups
@@ -82,6 +83,32 @@ def test_links_across_blocks():
     assert linked_sets(sets, np.arange(35), np.arange(35, 70)).tolist() == head
 
 
+def family_sets(spark, copies):
+    """Made-up shingle sets that are all near copies of each other."""
+    return spark.createDataFrame([(d, [*range(1, 41), 1000 + d // 2]) for d in range(copies)], "doc_id long, shingles array<long>").repartition(4)
+
+
+def test_each_set_of_a_large_family_is_sent_once(spark, monkeypatch):
+    def count_sets(percent):
+        return lambda rows: rows[["doc_id"]].rename(columns={"doc_id": "a"}).assign(b=0)
+
+    monkeypatch.setattr(near_copies, "_join_blocks", count_sets)
+    assert near_copies.link_sets(family_sets(spark, 400)).count() == 400
+
+
+def test_near_copies_in_many_blocks(stored_documents, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", 300)
+    texts = [t for _, t in edited_texts(7)]
+    for n in range(40, 100, 3):  # shortened copies that just link, or just don't
+        words = [f"s{n}-{k}" for k in range(140)]
+        whole = (n - 4) * 4 // 3 + 4
+        texts += [" ".join(words[:k]) for k in (n, whole, whole + 1)]
+    random.Random(8).shuffle(texts)
+    rows = list(enumerate(texts))
+    found = near_copy_groups(stored_documents(rows)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == near_copies_of(rows)
+
+
 def test_shingle_counts_of_sliced_columns():
     texts = pa.array(["skipped text", "a b c d e f", None, "", "A b C d e", "b"])
     sizes = [n for _, _, offsets in shingle_sets(texts.slice(1)) for n in np.diff(offsets)]
