@@ -40,6 +40,19 @@ def test_word_tokens_are_the_librarys(text):
     assert ids == WORDS_LIBRARY.encode(text, add_special_tokens=False).ids
 
 
+def test_word_tokens_of_many_texts():
+    texts = [None, *TEXTS, "'tis John's, we'll 'Set ''s", None]
+    ids = [np.frombuffer(i, "<u4").tolist() for i in WORDS.encode(texts)]
+    assert ids == [WORDS_LIBRARY.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+def test_word_parts_are_merged_once():
+    list(WORDS.encode(["remembered words, it's"]))
+    before = set(WORDS.known)
+    list(WORDS.encode(["Remembered,words", "It'S WORDS", "REMEMBERED it,"]))
+    assert set(WORDS.known) == before
+
+
 def test_encode_documents(documents):
     texts = [*enumerate(TEXTS), (100, None), (0, "")]
     rows = encode_documents(documents(texts)).collect()

@@ -1,33 +1,32 @@
 """Token ids of many texts for a vocabulary whose tokens never span white space.
 
-The tokenizer's cost is in merging distinct words, of which large corpora have
-very many. Words not met before are therefore merged together, one merge in each
-of them at a time, as a few array operations; a worker remembers their ids.
+Texts are cut into word parts by array operations over their characters. Each
+distinct part of a group of texts is merged into tokens once, by the tokenizers
+library, and a worker remembers it; the ids of the texts are then put together
+from those of their parts.
 """
 
 from __future__ import annotations
 
-import json
+import re
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 import regex
 from tokenizers import Tokenizer
 
 from visitml.llm.bpe import printable_bytes
 
-#: How the vocabulary cuts a word before merging.
-PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-#: Characters at which Python splits a text though the tokenizer does not.
-KEPT_INSIDE = ("\x1c", "\x1d", "\x1e", "\x1f")
+#: How the vocabulary cuts a text: at white space, between kinds of characters,
+#: around every number character, and after the endings below.
+SPACE, OTHER, LETTER, NUMBER = range(4)
+ENDINGS = re.compile("'(?:s|t|re|ve|m|ll|d)")
 #: Texts are handled in groups of about this many characters.
 GROUP_CHARS = 1_000_000
-#: Words that one Python worker remembers before it starts anew.
+#: Word parts that one Python worker remembers before it starts anew.
 REMEMBERED = 400_000
-#: Longer word parts go to the tokenizer one by one.
-LONGEST_PART = 40
-NO_MERGE = np.iinfo(np.int32).max
 
 
 _TOKENIZERS: dict[int, WordTokenizer] = {}
@@ -42,6 +41,23 @@ def worker_tokenizer(tokenizer_json: str) -> WordTokenizer:
     return _TOKENIZERS[key]
 
 
+def character_kinds() -> np.ndarray:
+    """The kind of every character, by code point."""
+    every = "".join(map(chr, range(0x110000)))
+    kinds = np.full(len(every), OTHER, np.uint8)
+    for kind, pattern in ((SPACE, r"\s+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
+        for run in regex.finditer(pattern, every):
+            kinds[run.start():run.end()] = kind
+    return kinds
+
+
+def normalised(text: str) -> str:
+    """The text as the vocabulary spells it."""
+    if not text.isascii():
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # else a last sigma has a form of its own
+    return text.lower()
+
+
 class WordTokenizer:
     """The same ids as the tokenizers library gives for whole texts."""
 
@@ -49,83 +65,52 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.odd = KEPT_INSIDE + tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
-        model = json.loads(tokenizer_json)["model"]
-        vocabulary, end = model["vocab"], model["end_of_word_suffix"]
-        self.inner = np.zeros(256, np.int32)
-        self.final = np.zeros(256, np.int32)
-        for char, byte in printable_bytes().items():
-            self.inner[byte], self.final[byte] = vocabulary[char], vocabulary[char + end]
-        merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
-        pairs = np.array([self._pair(vocabulary[a], vocabulary[b]) for a, b in merges])
-        self.by_pair = np.argsort(pairs, kind="stable").astype(np.int32)
-        self.pairs = pairs[self.by_pair]
-        self.made = np.array([vocabulary[a + b] for a, b in merges], np.int32)
-        self.known: dict[str, bytes] = {}
-
-    @staticmethod
-    def _pair(left, right):
-        return left * (1 << 32) + right
-
-    def _order(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The place of each pair among the merges, or NO_MERGE."""
-        pair = self._pair(left.astype(np.int64), right)
-        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.where((self.pairs[at] == pair) & (right >= 0), self.by_pair[at], NO_MERGE)
-
-    def _merge(self, parts: list[bytes]) -> list[bytes]:
-        """Merge word parts of similar length together."""
-        size = np.array([len(p) for p in parts])
-        width = int(size.max())
-        table = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in parts), np.uint8).reshape(-1, width)
-        column = np.arange(width)
-        ids = np.where(column < size[:, None] - 1, self.inner[table], self.final[table])
-        ids[column >= size[:, None]] = -1
-        done, rows = ids.copy(), np.arange(len(parts))
-        order = self._order(ids[:, :-1], ids[:, 1:]) if width > 1 else np.empty((len(parts), 0), np.int32)
-        while order.shape[1] and len(rows):
-            first = order.argmin(1)  # of equal merges the leftmost
-            best = order[np.arange(len(rows)), first]
-            ready = best == NO_MERGE
-            if ready.any():
-                done[rows[ready]] = ids[ready]
-                rows, ids, order, first, best = (x[~ready] for x in (rows, ids, order, first, best))
-                if not len(rows):
-                    break
-            at = np.arange(len(rows))
-            ids[at, first] = self.made[best]
-            after = np.minimum(column + (column > first[:, None]), width - 1)
-            ids = np.take_along_axis(ids, after, 1)
-            ids[:, -1] = -1
-            order = np.take_along_axis(order, np.minimum(after[:, :-1], width - 2), 1)
-            order[:, -1] = NO_MERGE
-            nearby = np.minimum(first, width - 2)
-            order[at, nearby] = self._order(ids[at, nearby], ids[at, nearby + 1])
-            left = first > 0
-            at, before = at[left], first[left] - 1
-            order[at, before] = self._order(ids[at, before], ids[at, before + 1])
-        counts = (done >= 0).sum(1) * 4
-        packed = done.astype("<i4").tobytes()
-        return [packed[k:k + n] for k, n in zip(range(0, len(packed), 4 * width), counts.tolist())]
-
-    def learn(self, words: Iterable[str]) -> None:
-        """Find the ids of words, which hold no white space."""
-        cut: dict[str, list[str]] = {}
-        for word in words:
-            plain = unicodedata.normalize("NFC", word) if not word.isascii() else word
-            plain = plain.replace("Σ", "σ").lower()  # else a last sigma has a form of its own
-            cut[word] = [plain] if plain.isalpha() else PARTS.findall(plain)
-        parts = sorted({p for parts in cut.values() for p in parts}, key=len)
-        found = {}
-        for first in range(0, len(parts), 4096):
-            group = {p: p.encode() for p in parts[first:first + 4096]}
-            short = [p for p, b in group.items() if len(b) <= LONGEST_PART]
-            if short:
-                found.update(zip(short, self._merge([group[p] for p in short])))
-            for part in group.keys() - set(short):
-                found[part] = self._whole(part)
-        for word, parts_of in cut.items():
-            self.known[word] = found[parts_of[0]] if len(parts_of) == 1 else b"".join([found[p] for p in parts_of])
+        self.model = self.tokenizer.model
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.printable = {byte: char for char, byte in printable_bytes().items() if byte != ord(" ")}
+        self.kinds = character_kinds()
+        self.known: dict[bytes, bytes] = {}
+
+    def _parts(self, text: str) -> tuple[np.ndarray, pa.Array]:
+        """Where the word parts of a text begin, and the parts in UTF-32. The text ends with white space."""
+        chars = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        kind = self.kinds[chars]
+        inside = kind != SPACE
+        begins = kind == NUMBER
+        begins[0] = True
+        begins[1:] |= kind[1:] != kind[:-1]
+        begins &= inside
+        for at in np.flatnonzero(begins & (chars == ord("'"))).tolist():
+            if ending := ENDINGS.match(text, at):
+                begins[at + 1], begins[ending.end()] = False, inside[ending.end()]
+        first = np.flatnonzero(begins)
+        kept = chars[inside]
+        offsets = 4 * np.append(np.flatnonzero(begins[inside]), len(kept))
+        return first, pa.Array.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(kept)])
+
+    def _learn(self, parts: list[bytes]) -> None:
+        """Find the ids of word parts."""
+        text = " ".encode("utf-32-le").join(parts).decode("utf-32-le")
+        shown = text.encode().decode("latin-1").translate(self.printable).split(" ")
+        for part, word in zip(parts, shown):
+            self.known[part] = np.array([t.id for t in self.model.tokenize(word)], "<u4").tobytes()
+
+    def _ordinary(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of texts without special tokens."""
+        plain = [normalised(t) for t in texts]
+        first, parts = self._parts("\n".join(plain) + "\n")
+        coded = parts.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        missing = [p for p in distinct if p not in self.known]
+        if len(self.known) + len(missing) > REMEMBERED:
+            self.known.clear()
+            missing = distinct
+        self._learn(missing)
+        found = pa.array([self.known[p] for p in distinct], pa.large_binary()).take(coded.indices)
+        _, offsets, ids = found.buffers()
+        last = np.searchsorted(first, np.cumsum([len(t) + 1 for t in plain]))
+        ends = np.frombuffer(offsets, np.int64)[last].tolist()
+        return (ids[a:b].to_pybytes() for a, b in zip([0, *ends], ends))
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -138,12 +123,9 @@ class WordTokenizer:
             while last < len(texts) and chars < GROUP_CHARS:
                 chars += len(texts[last] or "")
                 last += 1
-            split = [None if any(s in t for s in self.odd) else t.split() for t in (x or "" for x in texts[first:last])]
-            missing = set().union(*(w for w in split if w is not None)).difference(self.known)
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-                missing = set().union(*(w for w in split if w is not None))
-            self.learn(missing)
-            for text, words in zip(texts[first:last], split):
-                yield self._whole(text) if words is None else b"".join(map(self.known.__getitem__, words))
+            group = [t or "" for t in texts[first:last]]
+            special = [any(s in t for s in self.special) for t in group]
+            ordinary = self._ordinary(["" if s else t for s, t in zip(special, group)])
+            for text, whole, ids in zip(group, special, ordinary):
+                yield self._whole(text) if whole else ids
             first = last
